@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.config import IndexConfig
+from vitrina.config import IndexConfig, RecommendConfig
 from vitrina.operators import keywords as kw
-from vitrina.operators import prepare
+from vitrina.operators import matching, prepare
+from vitrina.operators import recommend as rec
+from vitrina.sources.index_store import read_index
 from vitrina.tables import read_table
 
 
@@ -92,3 +94,146 @@ def category_product_counts(spark: SparkSession, root: str) -> DataFrame:
 def category_index(spark: SparkSession, root: str) -> DataFrame:
     """The category keyword index built from the catalog (not written)."""
     return kw.category_index(_keyworded(spark, root))
+
+
+# ------------------------------------------------------- published index
+
+
+def top_categories(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The n largest categories of the published index, ranked 1..n."""
+    from vitrina.operators.summary import top_categories as top
+
+    return top(read_index(spark, root).categories, n)
+
+
+def index_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of the published index: products, categories, clusters."""
+    from vitrina.operators.summary import index_summary as summary
+
+    return summary(read_index(spark, root))
+
+
+# -------------------------------------------------------- phrase matching
+
+
+def _phrases(spark: SparkSession, root: str) -> DataFrame:
+    return matching.distinct_phrases(read_table(spark, root, "search_phrases"))
+
+
+def _chosen(spark: SparkSession, root: str) -> DataFrame:
+    return matching.best_category(_phrases(spark, root), read_index(spark, root).categories)
+
+
+def _resolved(spark: SparkSession, root: str) -> DataFrame:
+    index = read_index(spark, root)
+    return rec.resolved_phrases(read_table(spark, root, "search_phrases"), index.categories, index.products, index.clusters)
+
+
+def _texts(spark: SparkSession, root: str) -> DataFrame:
+    return rec.seo_texts(_resolved(spark, root))
+
+
+def stem_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of every distinct phrase with its stem."""
+    return matching.stem_terms(_phrases(spark, root))
+
+
+def category_stems(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of every category name with its stem."""
+    return matching.category_stems(read_index(spark, root).categories)
+
+
+def score_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the categories sharing a stem with each phrase."""
+    return matching.score_categories(_phrases(spark, root), read_index(spark, root).categories)
+
+
+def best_category(spark: SparkSession, root: str) -> DataFrame:
+    """The chosen category of each phrase, with its score or the fallback flag."""
+    return _chosen(spark, root).select("query_id", "category", "product_count", "score", "fallback")
+
+
+def fallback_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases that fall back to the largest category."""
+    return matching.fallback_phrases(_chosen(spark, root))
+
+
+def match_title_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster found through a title of the chosen category."""
+    return rec.match_title_cluster(_chosen(spark, root), read_index(spark, root).products)
+
+
+def dominant_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """The most common cluster of each category."""
+    return rec.dominant_cluster(read_index(spark, root).products)
+
+
+def resolve_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each phrase and where it came from."""
+    resolved = rec.resolve_cluster(_chosen(spark, root), read_index(spark, root).products)
+    return resolved.select("query_id", "category", "cluster_id", F.col("cluster_source").alias("source"))
+
+
+def lookup_cluster_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The keyword list of each phrase's cluster."""
+    return _resolved(spark, root).select("query_id", "cluster_id", "cluster_keywords")
+
+
+def merge_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Category keywords followed by new cluster keywords."""
+    return rec.merge_keywords(_resolved(spark, root)).select("query_id", "category", "all_keywords")
+
+
+def candidate_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Up to eight merged keywords not contained in the category name."""
+    return _texts(spark, root).select("query_id", "category", "candidates")
+
+
+def sample_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three randomly drawn candidates per phrase."""
+    return _texts(spark, root).select("query_id", "selected")
+
+
+def lead_adjective(spark: SparkSession, root: str) -> DataFrame:
+    """The first adjective-like candidate per phrase."""
+    return _texts(spark, root).select("query_id", "adjective")
+
+
+def base_phrase(spark: SparkSession, root: str) -> DataFrame:
+    """Each phrase trimmed and capitalised for display."""
+    return rec.base_phrase(_phrases(spark, root)).select("query_id", "base")
+
+
+def seo_title(spark: SparkSession, root: str) -> DataFrame:
+    """The SEO title of each phrase."""
+    return _texts(spark, root).select("query_id", "seo_title")
+
+
+def seo_description(spark: SparkSession, root: str) -> DataFrame:
+    """The SEO description of each phrase."""
+    return _texts(spark, root).select("query_id", "seo_description")
+
+
+def recommend_seo(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Category, cluster, keywords and SEO texts for every distinct phrase.
+
+    With ``out`` the recommendations are written there as Parquet and the
+    written table is returned.
+    """
+    result = rec.recommendation_columns(_texts(spark, root))
+    if out is None:
+        return result
+    result.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def recommend_category_only(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations from the category table alone (no products, no clusters)."""
+    from vitrina.sources.index_store import SCHEMAS, CLUSTER_TABLE, PRODUCT_TABLE
+
+    categories = read_index(spark, root).categories
+    products = spark.createDataFrame([], SCHEMAS[PRODUCT_TABLE])
+    clusters = spark.createDataFrame([], SCHEMAS[CLUSTER_TABLE])
+    resolved = rec.resolved_phrases(read_table(spark, root, "search_phrases"), categories, products, clusters)
+    texts = rec.seo_texts(resolved)
+    return texts.select("query_id", "category", "product_count", "seo_title", "seo_description")
