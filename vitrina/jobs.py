@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.config import IndexConfig, RecommendConfig
 from vitrina.operators import keywords as kw
-from vitrina.operators import matching, prepare
+from vitrina.operators import ingest, matching, prepare
 from vitrina.operators import recommend as rec
 from vitrina.sources.index_store import read_index
 from vitrina.tables import read_table
@@ -237,3 +237,80 @@ def recommend_category_only(spark: SparkSession, root: str) -> DataFrame:
     resolved = rec.resolved_phrases(read_table(spark, root, "search_phrases"), categories, products, clusters)
     texts = rec.seo_texts(resolved)
     return texts.select("query_id", "category", "product_count", "seo_title", "seo_description")
+
+
+# ------------------------------------------------------------------ ingest
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "product_lines").select("shard", "line_no", "line")
+
+
+def _accepted(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.accepted(ingest.decode_records(_lines(spark, root)))
+
+
+def ingest_records(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted dump lines as ``shard, line_no`` and the nine product columns."""
+    return ingest.ingest_records(_lines(spark, root))
+
+
+def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The nine-column product table of the dump (not written)."""
+    return ingest_records(spark, root).drop("shard", "line_no")
+
+
+def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected dump line with the reason."""
+    return ingest.quarantine(_lines(spark, root))
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard: lines read, accepted, rejected and distinct ids."""
+    return ingest.ingest_summary(_lines(spark, root))
+
+
+def resolve_product_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Id, category, title and brand chosen among their alias keys."""
+    alias = ingest.resolve_aliases()
+    return _accepted(spark, root).select(
+        "shard",
+        "line_no",
+        ingest.sku_id(alias["sku_id"]),
+        ingest.clean_text(alias["category"]).alias("category"),
+        ingest.clean_text(alias["raw_title"]).alias("raw_title"),
+        ingest.clean_text(alias["brand"]).alias("brand"),
+    )
+
+
+def clean_product_text(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned text fields of each accepted record."""
+    alias = ingest.resolve_aliases()
+    return _accepted(spark, root).select(
+        "shard",
+        "line_no",
+        ingest.clean_text(alias["category"]).alias("category"),
+        ingest.clean_text(alias["raw_title"]).alias("raw_title"),
+        ingest.clean_text(F.col("rec.description")).alias("description"),
+        ingest.clean_text(alias["brand"]).alias("brand"),
+    )
+
+
+def convert_price(spark: SparkSession, root: str) -> DataFrame:
+    """Prices of accepted records in roubles."""
+    return _accepted(spark, root).select("shard", "line_no", ingest.convert_price(F.col("rec.price_u")))
+
+
+def default_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Rating and review count of accepted records."""
+    return _accepted(spark, root).select(
+        "shard",
+        "line_no",
+        ingest.default_metric(F.col("rec.rating"), integral=False).cast("double").alias("rating"),
+        ingest.default_metric(F.col("rec.feedbacks"), integral=True).cast("long").alias("feedbacks"),
+    )
+
+
+def flatten_colors(spark: SparkSession, root: str) -> DataFrame:
+    """Colour lists of accepted records as one text."""
+    return _accepted(spark, root).select("shard", "line_no", ingest.flatten_colors(F.col("rec.colors")).alias("colors"))
