@@ -314,3 +314,20 @@ def default_metrics(spark: SparkSession, root: str) -> DataFrame:
 def flatten_colors(spark: SparkSession, root: str) -> DataFrame:
     """Colour lists of accepted records as one text."""
     return _accepted(spark, root).select("shard", "line_no", ingest.flatten_colors(F.col("rec.colors")).alias("colors"))
+
+
+def ingest_first_accepted(spark: SparkSession, root: str, n: int = 1_000_000) -> DataFrame:
+    """Product rows of the first n accepted dump lines in file order."""
+    limited = ingest.limit_records(_lines(spark, root), n)
+    records = ingest.ingest_records(limited)
+    return records.select(*[c for c in records.columns if c not in ("shard", "line_no")], "shard", "line_no")
+
+
+def export_products_tsv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the catalog as tab-separated text and read it back with its schema."""
+    from vitrina.session import scratch_path
+    from vitrina.sources.tsv import read_products_tsv, write_products_tsv
+
+    path = out or scratch_path(spark, "products-tsv")
+    write_products_tsv(read_table(spark, root, "catalog"), path)
+    return read_products_tsv(spark, path)

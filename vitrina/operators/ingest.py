@@ -189,3 +189,60 @@ def ingest_summary(lines: DataFrame) -> DataFrame:
 def empty_as_null(products: DataFrame, cols: tuple[str, ...] = ("category", "raw_title", "description", "brand", "colors")) -> DataFrame:
     """Read '' as NULL, as a reload of the written text table would."""
     return products.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in cols else F.col(c) for c in products.columns])
+
+
+def _accepted_keys(lines: DataFrame) -> DataFrame:
+    return accepted(decode_records(lines)).select("shard", "line_no")
+
+
+def first_accepted_cutoff(lines: DataFrame, n: int, bucket: int = 1 << 16) -> tuple[str, int] | None:
+    """(shard, line_no) of the n-th accepted line in file order, or None if fewer.
+
+    Shards are visited in name order in growing batches (1, 2, 4, ...), and
+    only their lines are decoded, so decoding stops once n accepted lines
+    are counted.  Inside the shard that holds the n-th line, accepted lines
+    are counted per block of ``bucket`` line numbers to find the block, and
+    only that block's line numbers are ranked.  Every collected table is
+    bounded: one row per shard, per block, or per line of one block.
+    """
+    if n <= 0:
+        raise ValueError("the limit must be a positive number of records")
+    shards = [r.shard for r in lines.select("shard").distinct().orderBy("shard").collect()]
+    seen, start, size = 0, 0, 1
+    while start < len(shards):
+        batch = shards[start : start + size]
+        counts = {
+            r.shard: r["count"]
+            for r in _accepted_keys(lines.filter(F.col("shard").isin(batch))).groupBy("shard").count().collect()
+        }
+        for shard in batch:
+            here = counts.get(shard, 0)
+            if seen + here >= n:
+                return shard, _nth_line(lines.filter(F.col("shard") == shard), n - seen, bucket)
+            seen += here
+        start, size = start + size, size * 2
+    return None
+
+
+def _nth_line(shard_lines: DataFrame, k: int, bucket: int) -> int:
+    keys = _accepted_keys(shard_lines)
+    blocks = keys.groupBy(F.floor(F.col("line_no") / bucket).alias("b")).count().orderBy("b").collect()
+    for row in blocks:
+        if k <= row["count"]:
+            in_block = keys.filter(F.floor(F.col("line_no") / bucket) == row.b)
+            return in_block.orderBy("line_no").limit(k).agg(F.max("line_no")).first()[0]
+        k -= row["count"]
+    raise AssertionError("block counts disagree with the shard count")
+
+
+def limit_records(lines: DataFrame, n: int) -> DataFrame:
+    """The lines up to and including the n-th accepted one in (shard, line_no) order.
+
+    Rejected lines do not count toward n.  The cut is a filter on the raw
+    ``shard`` and ``line_no`` columns, which reaches the scan.
+    """
+    cutoff = first_accepted_cutoff(lines, n)
+    if cutoff is None:
+        return lines
+    shard, line_no = cutoff
+    return lines.filter((F.col("shard") < shard) | ((F.col("shard") == shard) & (F.col("line_no") <= line_no)))
