@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.config import IndexConfig, RecommendConfig
 from vitrina.operators import keywords as kw
+from vitrina.operators import clustering as cl
 from vitrina.operators import ingest, matching, prepare
 from vitrina.operators import recommend as rec
 from vitrina.sources.index_store import read_index
@@ -331,3 +332,76 @@ def export_products_tsv(spark: SparkSession, root: str, out: str | None = None)
     path = out or scratch_path(spark, "products-tsv")
     write_products_tsv(read_table(spark, root, "catalog"), path)
     return read_products_tsv(spark, path)
+
+
+# -------------------------------------------------------------- clustering
+
+
+def _clustered(spark: SparkSession, root: str, config: IndexConfig = IndexConfig()):
+    model, featurized = cl.fit_clusters(_keyworded(spark, root), config)
+    return model, cl.assign_clusters(model, featurized)
+
+
+def hashed_term_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword counts per hash bucket (of 500) for each product."""
+    tf = cl.hashed_term_frequencies(_keyworded(spark, root))
+    return tf.select("sku_id", "category", "raw_title", cl.vector_as_map("tf").alias("tf"))
+
+
+def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF weight of each product's non-empty buckets."""
+    keyworded = _keyworded(spark, root)
+    featurized = cl.feature_pipeline().fit(keyworded).transform(keyworded)
+    return featurized.select("sku_id", "category", "raw_title", cl.vector_as_map("features", "tf").alias("features"))
+
+
+def fit_product_clusters(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """k-means cluster of every product; the fitted model is saved."""
+    from vitrina.session import scratch_path
+
+    model, clustered = _clustered(spark, root)
+    cl.save_models(model, model_path or scratch_path(spark, "cluster-model"))
+    return cl.clustered_products(clustered)
+
+
+def publish_clustered_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each deduplicated product with its cluster and read it back."""
+    from vitrina.session import scratch_path
+
+    _, clustered = _clustered(spark, root)
+    path = out or scratch_path(spark, "sku-clusters")
+    cl.clustered_products(clustered).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """Mean silhouette of the product clustering."""
+    _, clustered = _clustered(spark, root)
+    return cl.cluster_silhouette(clustered)
+
+
+def reload_cluster_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Cluster ids from the fit and from the saved-and-reloaded model."""
+    from vitrina.session import scratch_path
+
+    model, clustered = _clustered(spark, root)
+    path = model_path or scratch_path(spark, "cluster-model")
+    cl.save_models(model, path)
+    reloaded = cl.apply_model(cl.load_models(path), clustered.drop("words", "tf", "features", "cluster_id"))
+    again = reloaded.select(*cl.KEY, F.col("cluster_id").alias("reloaded_cluster_id"))
+    return cl.clustered_products(clustered).join(again, list(cl.KEY)).select(
+        "sku_id", "category", "raw_title", "cluster_id", "reloaded_cluster_id"
+    )
+
+
+def keyword_counts_by_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword occurrences per cluster and word."""
+    _, clustered = _clustered(spark, root)
+    counts = kw.keyword_counts_by(clustered, "cluster_id")
+    return counts.select(F.col("cluster_id").cast("int"), "word", "count")
+
+
+def cluster_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Ten most frequent keywords of each cluster."""
+    _, clustered = _clustered(spark, root)
+    return kw.cluster_keywords(clustered)
