@@ -159,6 +159,13 @@ def fallback_phrases(spark: SparkSession, root: str) -> DataFrame:
     return matching.fallback_phrases(_chosen(spark, root))
 
 
+def phrase_categories_from_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Category of every phrase, scored against the index built from the catalog."""
+    categories = kw.category_index(_keyworded(spark, root))
+    chosen = matching.best_category(_phrases(spark, root), categories)
+    return chosen.select("query_id", "category", "product_count", "fallback")
+
+
 def match_title_cluster(spark: SparkSession, root: str) -> DataFrame:
     """Cluster found through a title of the chosen category."""
     return rec.match_title_cluster(_chosen(spark, root), read_index(spark, root).products)
@@ -387,10 +394,10 @@ def reload_cluster_model(spark: SparkSession, root: str, model_path: str | None
     model, clustered = _clustered(spark, root)
     path = model_path or scratch_path(spark, "cluster-model")
     cl.save_models(model, path)
-    reloaded = cl.apply_model(cl.load_models(path), clustered.drop("words", "tf", "features", "cluster_id"))
-    again = reloaded.select(*cl.KEY, F.col("cluster_id").alias("reloaded_cluster_id"))
-    return cl.clustered_products(clustered).join(again, list(cl.KEY)).select(
-        "sku_id", "category", "raw_title", "cluster_id", "reloaded_cluster_id"
+    fitted = clustered.select("sku_id", "category", "raw_title", "text_keywords", F.col("cluster_id").alias("_fit"))
+    reloaded = cl.apply_model(cl.load_models(path), fitted)
+    return reloaded.select(
+        "sku_id", "category", "raw_title", F.col("_fit").alias("cluster_id"), F.col("cluster_id").alias("reloaded_cluster_id")
     )
 
 
@@ -405,3 +412,90 @@ def cluster_top_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Ten most frequent keywords of each cluster."""
     _, clustered = _clustered(spark, root)
     return kw.cluster_keywords(clustered)
+
+
+# ------------------------------------------------------- end-to-end plans
+
+
+def _out(spark: SparkSession, name: str, out: str | None) -> str:
+    from vitrina.session import scratch_path
+
+    return out or scratch_path(spark, name)
+
+
+def build_catalog_index(spark: SparkSession, root: str, out: str | None = None, keep: bool = False) -> DataFrame:
+    """Full index build from the catalog; returns the published category table."""
+    from vitrina.plans.build import build_index
+
+    report = build_index(read_table(spark, root, "catalog"), read_table(spark, root, "stop_words"), _out(spark, "index", out), overwrite=not keep)
+    return report.index.categories
+
+
+def build_category_index(spark: SparkSession, root: str, out: str | None = None, keep: bool = False) -> DataFrame:
+    """Category keyword index from the catalog, written and read back."""
+    from vitrina.plans.build import build_category_index as build
+
+    return build(read_table(spark, root, "catalog"), read_table(spark, root, "stop_words"), _out(spark, "index", out), overwrite=not keep)
+
+
+def dump_category_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest the dump, write the product table, and build the category index from it."""
+    from vitrina.plans.build import build_category_index as build
+    from vitrina.plans.build import ingest_products
+
+    target = _out(spark, "dump-index", out)
+    products = ingest_products(_lines(spark, root), f"{target}/products")
+    return build(products, read_table(spark, root, "stop_words"), target)
+
+
+def build_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records, products, categories and clusters of one build from the dump."""
+    from vitrina.plans.build import build_summary as summary
+
+    return summary(_lines(spark, root), read_table(spark, root, "stop_words"))
+
+
+def run_catalog_seo(spark: SparkSession, root: str, out: str | None = None, keep_index: bool = False) -> DataFrame:
+    """Dump to product table to index to recommendations, in one session."""
+    from vitrina.plans.catalog_seo import run_catalog_seo as run
+
+    _, recs = run(
+        _lines(spark, root), read_table(spark, root, "stop_words"), read_table(spark, root, "search_phrases"),
+        _out(spark, "catalog-seo", out), keep_index=keep_index,
+    )
+    return recs
+
+
+def index_and_recommend(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Index built from the catalog, then recommendations for every phrase."""
+    from vitrina.plans.catalog_seo import index_and_recommend as run
+
+    _, recs = run(
+        read_table(spark, root, "catalog"), read_table(spark, root, "stop_words"), read_table(spark, root, "search_phrases"),
+        _out(spark, "index-recommend", out),
+    )
+    return recs
+
+
+def ingest_append(spark: SparkSession, root: str, out: str | None = None, shards_per_batch: int = 1) -> DataFrame:
+    """Dump ingested shard batch by shard batch into one appended text table."""
+    from vitrina.plans.append import ingest_append as run
+
+    return run(_lines(spark, root), _out(spark, "products-append", out), shards_per_batch)
+
+
+def publish_index(spark: SparkSession, root: str, out: str | None = None, keep: bool = False) -> DataFrame:
+    """Write the three given index tables under one root and count them read back."""
+    from vitrina.sources.index_store import Index, read_back_counts, write_index
+
+    given = read_index(spark, root)
+    target = _out(spark, "published-index", out)
+    write_index(Index(given.categories, given.clusters, given.products), target, overwrite=not keep)
+    return read_back_counts(spark, target)
+
+
+def load_index(spark: SparkSession, root: str) -> DataFrame:
+    """Presence and row count of each index table; fails without a category table."""
+    from vitrina.sources.index_store import load_status
+
+    return load_status(spark, root)

@@ -2,7 +2,7 @@
 -- Every phrase scored against every category (no pruning), in thousandths.
 cats AS (
     SELECT category, product_count, top_keywords, regexp_extract_all(lower(category), '[^\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+') AS name_words
-    FROM category_words
+    FROM category_source
 ),
 cat_stems AS (
     SELECT category, pos, regexp_replace(lower(word), '(?s)^(.{3,}?)(?:ами|ями|ях|ий|ый|ая|ое|ые|ие|ей|ой|ом|ем|ую|юю|ов|ев|ах|ья|ье|ьи|а|я|ы|и|у|ю|о|е|ь)$', '\1') AS stem

@@ -1,4 +1,5 @@
 WITH
+-- include: published_categories
 -- include: texts
 SELECT query_id,
     CASE WHEN cluster_id IS NOT NULL THEN

@@ -18,10 +18,26 @@ from vitrina.schemas import PRODUCT_COLUMNS, PRODUCTS
 _OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
+def write_tsv(df: DataFrame, path: str, append: bool = False, keep_empty: bool = False) -> None:
+    """Write any table as tab-separated text with a header in every file.
+
+    With ``keep_empty`` an empty string is written as ``""`` and reads back
+    as '' (NULL stays an empty field); otherwise both read back as NULL.
+    """
+    writer = df.write.mode("append" if append else "overwrite").options(**_OPTIONS).option("nullValue", "")
+    if not keep_empty:
+        writer = writer.option("emptyValue", "")
+    writer.csv(path)
+
+
 def write_products_tsv(df: DataFrame, path: str, append: bool = False) -> None:
     """Write the nine product columns; overwrite the folder, or add files to it."""
-    writer = df.select(*PRODUCT_COLUMNS).write.mode("append" if append else "overwrite")
-    writer.options(**_OPTIONS).option("emptyValue", "").option("nullValue", "").csv(path)
+    write_tsv(df.select(*PRODUCT_COLUMNS), path, append)
+
+
+def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read tab-separated files written by :func:`write_tsv` with a declared schema."""
+    return read_products_tsv(spark, path, schema)
 
 
 def read_products_tsv(spark: SparkSession, path: str, schema: StructType | None = PRODUCTS) -> DataFrame:
