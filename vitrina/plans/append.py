@@ -3,7 +3,9 @@
 Shards are taken in name order.  The first batch replaces the product
 table and later batches add files to it, never rewriting earlier rows.
 The table is tab-separated text with a header in every file, so each file
-can be read on its own; empty strings are kept distinct from NULL.
+can be read on its own.  Ingest never yields a NULL text column (missing
+text is ''), so reading the text columns back as '' where the file has an
+empty field restores the rows exactly.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from vitrina.operators.ingest import ingest_records
 from vitrina.schemas import PRODUCTS
 from vitrina.sources.tsv import read_tsv, write_tsv
 
+TEXT_COLUMNS = ("category", "raw_title", "description", "brand", "colors")
 APPENDED = StructType([StructField("shard", StringType()), StructField("line_no", LongType()), *PRODUCTS.fields])
 
 
@@ -27,5 +30,13 @@ def ingest_append(lines: DataFrame, path: str, shards_per_batch: int = 1) -> Dat
     for start in range(0, len(shards), shards_per_batch):
         batch = shards[start : start + shards_per_batch]
         records = ingest_records(lines.filter(F.col("shard").isin(batch)))
-        write_tsv(records, path, append=start > 0, keep_empty=True)
-    return read_tsv(lines.sparkSession, path, APPENDED)
+        write_tsv(records, path, append=start > 0)
+    return read_appended(lines.sparkSession, path)
+
+
+def read_appended(spark, path: str) -> DataFrame:
+    """The appended product table with its declared schema."""
+    table = read_tsv(spark, path, APPENDED)
+    return table.select(
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in table.columns]
+    )

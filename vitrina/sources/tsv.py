@@ -18,16 +18,13 @@ from vitrina.schemas import PRODUCT_COLUMNS, PRODUCTS
 _OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
-def write_tsv(df: DataFrame, path: str, append: bool = False, keep_empty: bool = False) -> None:
+def write_tsv(df: DataFrame, path: str, append: bool = False) -> None:
     """Write any table as tab-separated text with a header in every file.
 
-    With ``keep_empty`` an empty string is written as ``""`` and reads back
-    as '' (NULL stays an empty field); otherwise both read back as NULL.
+    NULL and '' are both written as an empty field and read back as NULL.
     """
-    writer = df.write.mode("append" if append else "overwrite").options(**_OPTIONS).option("nullValue", "")
-    if not keep_empty:
-        writer = writer.option("emptyValue", "")
-    writer.csv(path)
+    writer = df.write.mode("append" if append else "overwrite").options(**_OPTIONS)
+    writer.option("nullValue", "").option("emptyValue", "").csv(path)
 
 
 def write_products_tsv(df: DataFrame, path: str, append: bool = False) -> None:
