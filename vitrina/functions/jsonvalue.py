@@ -24,8 +24,8 @@ def is_null_value(v: Column) -> Column:
     return v.isNotNull() & F.is_variant_null(v)
 
 
-def is_number(v: Column) -> Column:
-    t = json_type(v)
+def is_number(v: Column, t: Column | None = None) -> Column:
+    t = json_type(v) if t is None else t
     return t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
@@ -45,9 +45,12 @@ def as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def truthy(v: Column) -> Column:
-    """Truthiness of a decoded value; a missing key (SQL NULL) is falsy."""
-    t = json_type(v)
+def truthy(v: Column, t: Column | None = None) -> Column:
+    """Truthiness of a decoded value; a missing key (SQL NULL) is falsy.
+
+    ``t`` is the value's JSON type when already computed.
+    """
+    t = json_type(v) if t is None else t
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(False))
         .when(t == "BOOLEAN", F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False)))
@@ -58,17 +61,9 @@ def truthy(v: Column) -> Column:
     )
 
 
-def first_truthy(*values: Column) -> Column:
-    """The first truthy value, else the last one as given (Python's ``a or b``)."""
-    out = values[-1]
-    for v in reversed(values[:-1]):
-        out = F.when(truthy(v), v).otherwise(out)
-    return out
-
-
-def display_text(v: Column) -> Column:
+def display_text(v: Column, t: Column | None = None) -> Column:
     """Text of a value: strings as they are, booleans as True/False, others as JSON."""
-    t = json_type(v)
+    t = json_type(v) if t is None else t
     return (
         F.when(t == "STRING", as_string(v))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))

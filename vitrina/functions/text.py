@@ -20,7 +20,12 @@ WHITESPACE_CLASS = (
     "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 NON_WHITESPACE_RUN = WHITESPACE_CLASS.replace("[", "[^", 1) + "+"
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain string, for trimming the ends.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 NON_LETTER = "[^\\p{L}]"
 
 
@@ -29,8 +34,8 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode whitespace (touches only the ends)."""
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def split_ws(c: Column | str) -> Column:

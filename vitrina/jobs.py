@@ -255,7 +255,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.accepted(ingest.decode_records(_lines(spark, root)))
+    return ingest.accepted(ingest.decode_records(ingest.spread(_lines(spark, root))))
 
 
 def ingest_records(spark: SparkSession, root: str) -> DataFrame:
@@ -280,48 +280,43 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_product_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Id, category, title and brand chosen among their alias keys."""
-    alias = ingest.resolve_aliases()
     return _accepted(spark, root).select(
         "shard",
         "line_no",
-        ingest.sku_id(alias["sku_id"]),
-        ingest.clean_text(alias["category"]).alias("category"),
-        ingest.clean_text(alias["raw_title"]).alias("raw_title"),
-        ingest.clean_text(alias["brand"]).alias("brand"),
+        ingest.sku_id(),
+        ingest.clean_alias(*ingest.ALIASES["category"]).alias("category"),
+        ingest.clean_alias(*ingest.ALIASES["raw_title"]).alias("raw_title"),
+        ingest.clean_alias(*ingest.ALIASES["brand"]).alias("brand"),
     )
 
 
 def clean_product_text(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned text fields of each accepted record."""
-    alias = ingest.resolve_aliases()
     return _accepted(spark, root).select(
         "shard",
         "line_no",
-        ingest.clean_text(alias["category"]).alias("category"),
-        ingest.clean_text(alias["raw_title"]).alias("raw_title"),
-        ingest.clean_text(F.col("rec.description")).alias("description"),
-        ingest.clean_text(alias["brand"]).alias("brand"),
+        ingest.clean_alias(*ingest.ALIASES["category"]).alias("category"),
+        ingest.clean_alias(*ingest.ALIASES["raw_title"]).alias("raw_title"),
+        ingest.clean_key("description").alias("description"),
+        ingest.clean_alias(*ingest.ALIASES["brand"]).alias("brand"),
     )
 
 
 def convert_price(spark: SparkSession, root: str) -> DataFrame:
     """Prices of accepted records in roubles."""
-    return _accepted(spark, root).select("shard", "line_no", ingest.convert_price(F.col("rec.price_u")))
+    return _accepted(spark, root).select("shard", "line_no", ingest.convert_price())
 
 
 def default_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Rating and review count of accepted records."""
     return _accepted(spark, root).select(
-        "shard",
-        "line_no",
-        ingest.default_metric(F.col("rec.rating"), integral=False).cast("double").alias("rating"),
-        ingest.default_metric(F.col("rec.feedbacks"), integral=True).cast("long").alias("feedbacks"),
+        "shard", "line_no", ingest.default_metric("rating", integral=False), ingest.default_metric("feedbacks", integral=True)
     )
 
 
 def flatten_colors(spark: SparkSession, root: str) -> DataFrame:
     """Colour lists of accepted records as one text."""
-    return _accepted(spark, root).select("shard", "line_no", ingest.flatten_colors(F.col("rec.colors")).alias("colors"))
+    return _accepted(spark, root).select("shard", "line_no", ingest.flatten_colors())
 
 
 def ingest_first_accepted(spark: SparkSession, root: str, n: int = 1_000_000) -> DataFrame:

@@ -23,6 +23,8 @@ tell an absent key from an explicit null.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
@@ -60,124 +62,163 @@ def _one_json_value(line: Column) -> Column:
     return F.coalesce((F.size(as_array) == 1) & as_member["_corrupt_record"].isNull(), F.lit(False))
 
 
+def _v(key: str) -> Column:
+    return F.col(f"rec.{key}")
+
+
+def _t(key: str) -> Column:
+    return F.col(f"_t_{key}")
+
+
+def _ok(key: str) -> Column:
+    return F.col(f"_ok_{key}")
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the session's parallelism when the scan has fewer splits.
+
+    Decoding is CPU-bound; a dump of a few large unsplittable shards would
+    otherwise leave most cores idle.  Inputs with enough splits are left as
+    they are, so a large dump is not shuffled.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(target) if lines.rdd.getNumPartitions() < target else lines
+
+
 def decode_records(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Add ``rec`` (the wanted keys as variants) and ``reason`` (NULL when accepted)."""
+    """Add ``rec`` (the wanted keys as variants), their JSON types and truthiness, and ``reason``.
+
+    Each stage is its own projection, so a key's JSON type and truthiness
+    are computed once per row and then referenced, rather than re-derived
+    inside every expression that needs them.
+    """
     line = F.col(col)
-    valid = _one_json_value(line)
-    is_object = valid & line.rlike("^[ \\t\\n\\r]*\\{")
-    rec = F.from_json(line, RECORD, JSON_OPTIONS)
-    out = lines.withColumn("rec", F.when(is_object, rec))
-    price = F.col("rec.price_u")
-    bad_price = jv.truthy(price) & ~jv.is_number(price) & (jv.json_type(price) != "BOOLEAN")
-    colors = F.col("rec.colors")
-    elements = F.try_variant_get(colors, "$", "array<variant>")
-    bad_colors = jv.is_array(colors) & ~F.forall(elements, lambda e: jv.is_string(e))
+    checked = lines.select("*", _one_json_value(line).alias("_valid"))
+    is_object = F.col("_valid") & line.rlike("^[ \\t\\n\\r]*\\{")
+    parsed = checked.select("*", F.when(is_object, F.from_json(line, RECORD, JSON_OPTIONS)).alias("rec"))
+    typed = parsed.select("*", *[jv.json_type(_v(k)).alias(f"_t_{k}") for k in KEYS])
+    flagged = typed.select("*", *[jv.truthy(_v(k), _t(k)).alias(f"_ok_{k}") for k in KEYS])
+    price_is_number = jv.is_number(_v("price_u"), _t("price_u")) | (_t("price_u") == "BOOLEAN")
+    elements = F.try_variant_get(_v("colors"), "$", "array<variant>")
+    colors_are_strings = F.forall(elements, lambda e: jv.is_string(e))
     reason = (
-        F.when(~valid, F.lit(INVALID_JSON))
-        .when(~is_object, F.lit(NOT_OBJECT))
-        .when(bad_price, F.lit(BAD_PRICE))
-        .when(bad_colors, F.lit(BAD_COLORS))
+        F.when(~F.col("_valid"), F.lit(INVALID_JSON))
+        .when(F.col("rec").isNull(), F.lit(NOT_OBJECT))
+        .when(_ok("price_u") & ~price_is_number, F.lit(BAD_PRICE))
+        .when(_t("colors").startswith("ARRAY") & ~colors_are_strings, F.lit(BAD_COLORS))
+    )
+    decoded = flagged.withColumn("reason", reason)
+    # Counting lines and accepted lines here also keeps the optimizer from
+    # pushing the accepted-line filter below this point, which would copy
+    # the JSON parse into the filter condition once per field.
+    return decoded.observe(
+        f"ingest-{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("accepted"),
     )
-    return out.withColumn("reason", reason)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNull())
 
 
-def clean_text(v: Column) -> Column:
+def _text(key: str) -> Column:
+    """Cleaned text of a key known to be truthy."""
+    return strip_ws(replace_controls(jv.display_text(_v(key), _t(key))))
+
+
+def clean_key(key: str) -> Column:
     """Falsy gives ''; otherwise LF, CR and tab become spaces and the ends are stripped."""
-    return F.when(jv.truthy(v), strip_ws(replace_controls(jv.display_text(v)))).otherwise(F.lit(""))
+    return F.when(_ok(key), _text(key)).otherwise(F.lit(""))
 
 
-def resolve_aliases(rec: str = "rec") -> dict[str, Column]:
-    """The first truthy of each alias pair, as variants (``sku_id`` falls back to ``id`` as given)."""
-    return {
-        "sku_id": jv.first_truthy(_field(rec, "nm_id"), _field(rec, "id")),
-        "category": jv.first_truthy(_field(rec, "subj_name"), _field(rec, "subjectName")),
-        "raw_title": jv.first_truthy(_field(rec, "imt_name"), _field(rec, "name")),
-        "brand": jv.first_truthy(_field(rec, "brand_name"), _field(rec, "brand")),
-    }
+def clean_alias(first: str, second: str) -> Column:
+    """Cleaned text of the first truthy of two keys ('' when neither is)."""
+    return F.when(_ok(first), _text(first)).when(_ok(second), _text(second)).otherwise(F.lit(""))
 
 
-def _field(rec: str, key: str) -> Column:
-    return F.col(f"{rec}.{key}")
+ALIASES = {
+    "sku_id": ("nm_id", "id"),
+    "category": ("subj_name", "subjectName"),
+    "raw_title": ("imt_name", "name"),
+    "brand": ("brand_name", "brand"),
+}
 
 
-def _integer(v: Column) -> Column:
+def _integer(v: Column, t: Column) -> Column:
     """A whole number from a number or numeric string; NULL otherwise."""
-    text = F.when(jv.is_string(v), jv.as_string(v))
+    text = F.when(t == "STRING", jv.as_string(v))
     from_text = F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
-    from_number = F.when(jv.is_number(v), F.coalesce(F.try_variant_get(v, "$", "bigint"), jv.as_double(v).try_cast("long")))
+    from_number = F.when(jv.is_number(v, t), F.coalesce(F.try_variant_get(v, "$", "bigint"), jv.as_double(v).try_cast("long")))
     return F.coalesce(from_number, from_text)
 
 
-def _real(v: Column) -> Column:
+def _real(v: Column, t: Column) -> Column:
     """A double from a number or numeric string; NaN stays NaN; NULL otherwise."""
-    text = F.when(jv.is_string(v), jv.as_string(v))
-    return F.coalesce(F.when(jv.is_number(v), jv.as_double(v)), text.try_cast("double"))
+    text = F.when(t == "STRING", jv.as_string(v))
+    return F.coalesce(F.when(jv.is_number(v, t), jv.as_double(v)), text.try_cast("double"))
 
 
-def sku_id(v: Column) -> Column:
-    return _integer(v).alias("sku_id")
+def sku_id() -> Column:
+    """``nm_id`` when truthy, else ``id`` as given (0 stays 0, absent or null is NULL)."""
+    first, second = ALIASES["sku_id"]
+    chosen = F.when(_ok(first), _integer(_v(first), _t(first))).otherwise(_integer(_v(second), _t(second)))
+    return chosen.alias("sku_id")
 
 
-def convert_price(price_u: Column, divisor: int = 100) -> Column:
+def convert_price(divisor: int = 100) -> Column:
     """price_u / divisor when truthy (true counts as 1), else 0.0."""
-    value = F.when(jv.json_type(price_u) == "BOOLEAN", F.lit(1.0)).otherwise(jv.as_double(price_u))
-    return F.when(jv.truthy(price_u), value / F.lit(float(divisor))).otherwise(F.lit(0.0)).alias("price")
+    value = F.when(_t("price_u") == "BOOLEAN", F.lit(1.0)).otherwise(jv.as_double(_v("price_u")))
+    return F.when(_ok("price_u"), value / F.lit(float(divisor))).otherwise(F.lit(0.0)).alias("price")
 
 
-def default_metric(v: Column, integral: bool) -> Column:
+def default_metric(key: str, integral: bool) -> Column:
     """0 when the key is absent, NULL when it holds null, else the value."""
-    value = _integer(v) if integral else _real(v)
+    v, t = _v(key), _t(key)
+    value = _integer(v, t) if integral else _real(v, t)
     zero = F.lit(0).cast("long") if integral else F.lit(0.0)
-    return F.when(v.isNull(), zero).when(F.is_variant_null(v), F.lit(None)).otherwise(value)
+    out = F.when(v.isNull(), zero).when(F.is_variant_null(v), F.lit(None)).otherwise(value)
+    return out.cast("long" if integral else "double").alias(key)
 
 
-def flatten_colors(v: Column, sep: str = ", ") -> Column:
+def flatten_colors(sep: str = ", ") -> Column:
     """A list of strings joined with ``sep`` and cleaned; anything else gives ''."""
-    elements = F.try_variant_get(v, "$", "array<string>")
-    joined = F.array_join(elements, sep)
-    return F.when(jv.is_array(v), strip_ws(replace_controls(F.coalesce(joined, F.lit(""))))).otherwise(F.lit(""))
+    joined = F.array_join(F.try_variant_get(_v("colors"), "$", "array<string>"), sep)
+    cleaned = strip_ws(replace_controls(F.coalesce(joined, F.lit(""))))
+    return F.when(_t("colors").startswith("ARRAY"), cleaned).otherwise(F.lit("")).alias("colors")
 
 
-def product_columns(rec: str = "rec") -> list[Column]:
+def product_columns() -> list[Column]:
     """The nine product columns from a decoded, accepted record."""
-    alias = resolve_aliases(rec)
-
-    def r(key: str) -> Column:
-        return _field(rec, key)
-
     return [
-        sku_id(alias["sku_id"]),
-        clean_text(alias["category"]).alias("category"),
-        clean_text(alias["raw_title"]).alias("raw_title"),
-        clean_text(r("description")).alias("description"),
-        clean_text(alias["brand"]).alias("brand"),
-        convert_price(r("price_u")),
-        default_metric(r("rating"), integral=False).cast("double").alias("rating"),
-        default_metric(r("feedbacks"), integral=True).cast("long").alias("feedbacks"),
-        flatten_colors(r("colors")).alias("colors"),
+        sku_id(),
+        clean_alias(*ALIASES["category"]).alias("category"),
+        clean_alias(*ALIASES["raw_title"]).alias("raw_title"),
+        clean_key("description").alias("description"),
+        clean_alias(*ALIASES["brand"]).alias("brand"),
+        convert_price(),
+        default_metric("rating", integral=False),
+        default_metric("feedbacks", integral=True),
+        flatten_colors(),
     ]
 
 
 def ingest_records(lines: DataFrame) -> DataFrame:
     """Accepted lines as ``shard, line_no`` plus the nine product columns."""
-    return accepted(decode_records(lines)).select("shard", "line_no", *product_columns())
+    return accepted(decode_records(spread(lines))).select("shard", "line_no", *product_columns())
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Rejected lines: ``shard, line_no, line, reason``."""
-    decoded = decode_records(lines)
+    decoded = decode_records(spread(lines))
     return decoded.filter(F.col("reason").isNotNull()).select("shard", "line_no", "line", "reason")
 
 
 def ingest_summary(lines: DataFrame) -> DataFrame:
     """Per shard: ``lines, accepted, rejected, items`` (distinct non-null sku_id accepted)."""
-    decoded = decode_records(lines)
+    decoded = decode_records(spread(lines))
     ok = F.col("reason").isNull()
-    ids = F.when(ok, _integer(resolve_aliases()["sku_id"]))
+    ids = F.when(ok, sku_id())
     return decoded.groupBy("shard").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(ok, F.lit(1))).alias("accepted"),
@@ -192,7 +233,7 @@ def empty_as_null(products: DataFrame, cols: tuple[str, ...] = ("category", "raw
 
 
 def _accepted_keys(lines: DataFrame) -> DataFrame:
-    return accepted(decode_records(lines)).select("shard", "line_no")
+    return accepted(decode_records(spread(lines))).select("shard", "line_no")
 
 
 def first_accepted_cutoff(lines: DataFrame, n: int, bucket: int = 1 << 16) -> tuple[str, int] | None:
