@@ -91,16 +91,25 @@ def distinct_vectors(featurized: DataFrame, at_most: int, col: str = "features")
     return hashes.limit(at_most).count()
 
 
-def fit_clusters(keyworded: DataFrame, config: IndexConfig = IndexConfig()) -> tuple[ClusterModel, DataFrame]:
+def prepare_fit_input(keyworded: DataFrame, config: IndexConfig = IndexConfig()) -> DataFrame:
+    """Products laid out for the fit and checkpointed to the shared checkpoint folder."""
+    return materialize(fit_layout(keyworded, config))
+
+
+def fit_clusters(
+    keyworded: DataFrame, config: IndexConfig = IndexConfig(), prepared: bool = False
+) -> tuple[ClusterModel, DataFrame]:
     """Fit features and k-means on all products; return the model and featurized rows.
 
-    The featurized rows are checkpointed to the shared checkpoint folder:
-    k-means reads them once per iteration, and losing an executor must not
-    force the layout to be rebuilt.
+    The laid-out products are checkpointed once (skipped when ``prepared``
+    says :func:`prepare_fit_input` already ran): the IDF fit, the feature
+    transform and every k-means iteration read them, and losing an
+    executor must not force the layout shuffle to run again.  Features
+    are a narrow step on top and are cached.
     """
-    laid_out = fit_layout(keyworded, config)
+    laid_out = keyworded if prepared else prepare_fit_input(keyworded, config)
     features = feature_pipeline(config).fit(laid_out)
-    featurized = materialize(features.transform(laid_out)).persist()
+    featurized = features.transform(laid_out).persist()
     distinct = distinct_vectors(featurized, config.k)
     kmeans = None
     if distinct >= 2:

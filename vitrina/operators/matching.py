@@ -91,20 +91,29 @@ def category_stems(categories: DataFrame, config: RecommendConfig = RecommendCon
     )
 
 
-def _pair_scores(phrases: DataFrame, categories: DataFrame, config: RecommendConfig) -> DataFrame:
-    """``query_id, category, score_milli`` for pairs sharing at least one stem."""
+def _lookup(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def _pair_scores(phrases: DataFrame, categories: DataFrame, config: RecommendConfig, small: bool | None = None) -> DataFrame:
+    """``query_id, category, score_milli`` for pairs sharing at least one stem.
+
+    ``small`` says whether the category table may be broadcast; it is
+    checked once here when not given.  The stem table has one row per
+    category-name word, a few per category.
+    """
+    if small is None:
+        small = categories.limit(config.broadcast_rows + 1).count() <= config.broadcast_rows
     query_stems = phrases.select("query_id", F.explode(F.array_distinct("words")).alias("word")).select(
         "query_id", _stem("word", config).alias("stem")
     )
     terms = category_terms(categories, config)
-    name_stems = bounded_broadcast(
-        category_stems(categories, config).select("category", "first", "stem"), config.broadcast_rows
-    )
+    name_stems = _lookup(category_stems(categories, config).select("category", "first", "stem"), small)
     hits = query_stems.join(name_stems, "stem").groupBy("query_id", "category").agg(
         F.sum(F.col("first").cast("long")).alias("first_hits"),
         F.count(F.lit(1)).alias("pair_hits"),
     )
-    priors = bounded_broadcast(terms.select("category", "prior_milli"), config.broadcast_rows)
+    priors = _lookup(terms.select("category", "prior_milli"), small)
     score = (
         F.col("first_hits") * (config.first_word_weight * 1000)
         + F.col("pair_hits") * (config.pair_weight * 1000)
@@ -128,8 +137,9 @@ def best_category(phrases: DataFrame, categories: DataFrame, config: RecommendCo
     fallback) and ``fallback`` whether no score was above 0.  An empty
     category table gives NULL categories.
     """
+    small = categories.limit(config.broadcast_rows + 1).count() <= config.broadcast_rows
     terms = category_terms(categories, config)
-    scores = _pair_scores(phrases, categories, config)
+    scores = _pair_scores(phrases, categories, config, small)
     # Order by negated score then name, so min() picks the winner.
     matched = scores.groupBy("query_id").agg(
         F.min(F.struct((-F.col("score_milli")).alias("neg"), F.col("category"))).alias("_matched")
@@ -152,7 +162,7 @@ def best_category(phrases: DataFrame, categories: DataFrame, config: RecommendCo
         F.when(fallback, F.lit(None)).otherwise(best_milli / 1000.0).cast("double").alias("score"),
         fallback.alias("fallback"),
     )
-    attrs = bounded_broadcast(terms.select("category", "product_count", "top_keywords"), config.broadcast_rows)
+    attrs = _lookup(terms.select("category", "product_count", "top_keywords"), small)
     return chosen.join(attrs, "category", "left").select(
         *phrases.columns, "category", "product_count", "top_keywords", "best_score", "score", "fallback"
     )

@@ -1,9 +1,9 @@
 """Index build: from a product table to the published keyword index.
 
 Products are filtered to those with a category and deduplicated by
-(raw_title, category); keywords are extracted once and checkpointed,
-since the category branch, the k-means fit and the cluster branch all
-read them.  The category branch does not depend on clustering.  The
+(raw_title, category); keywords are extracted once, laid out for the
+k-means fit and checkpointed, since the category branch, the fit and the
+cluster branch all read them.  The category branch does not depend on clustering.  The
 three index tables are written under one root, replacing an earlier
 index unless the caller asks to keep it, and the fitted feature and
 k-means pipeline is saved beside them.
@@ -21,7 +21,6 @@ from vitrina.operators import clustering as cl
 from vitrina.operators import ingest
 from vitrina.operators import keywords as kw
 from vitrina.operators import prepare
-from vitrina.session import materialize
 from vitrina.sources.index_store import Index, index_exists, read_index, write_index
 from vitrina.sources.tsv import write_products_tsv
 
@@ -42,9 +41,13 @@ def model_path(root: str) -> str:
 
 
 def keyworded_products(products: DataFrame, stop_words, config: IndexConfig = IndexConfig()) -> DataFrame:
-    """Categorised, deduplicated products with keywords, checkpointed for reuse."""
+    """Categorised, deduplicated products with keywords, laid out for the fit and checkpointed.
+
+    The category branch, the k-means fit and the cluster branch all read
+    this one checkpoint.
+    """
     deduped = prepare.dedup_products(prepare.filter_categorized(products))
-    return materialize(kw.extract_keywords(deduped, stop_words))
+    return cl.prepare_fit_input(kw.extract_keywords(deduped, stop_words), config)
 
 
 def build_index(
@@ -60,7 +63,7 @@ def build_index(
         return _report(read_index(spark, root), rebuilt=False)
     keyworded = keyworded_products(products, stop_words, config)
     categories = kw.category_index(keyworded, config)
-    model, featurized = cl.fit_clusters(keyworded, config)
+    model, featurized = cl.fit_clusters(keyworded, config, prepared=True)
     clustered = cl.assign_clusters(model, featurized)
     index = Index(categories, kw.cluster_keywords(clustered, config), cl.clustered_products(clustered))
     write_index(index, root, overwrite=True)
@@ -118,7 +121,7 @@ def build_summary(lines: DataFrame, stop_words, config: IndexConfig = IndexConfi
     accepted_count = accepted.select(F.count(F.lit(1))).first()[0]
     keyworded = keyworded_products(ingest_products(lines), stop_words, config)
     categories = kw.category_index(keyworded, config).select(F.count(F.lit(1))).first()[0]
-    model, featurized = cl.fit_clusters(keyworded, config)
+    model, featurized = cl.fit_clusters(keyworded, config, prepared=True)
     totals = cl.assign_clusters(model, featurized).agg(
         F.count(F.lit(1)).alias("products"), F.countDistinct("cluster_id").alias("clusters")
     ).first()
