@@ -24,11 +24,14 @@ class IndexConfig:
     seed: int = 42
     max_iter: int = 10
     tol: float = 1e-4
-    # KMeans initialisation depends on the partition layout, so the
-    # features are hash-partitioned to this fixed count and sorted before
-    # fitting.  Raise it with the data; it only has to be the same for
-    # runs that must agree.
-    fit_partitions: int = 8
+    # k-means initialisation depends on the partition layout, so products
+    # are hash-partitioned and sorted before fitting.  The partition count
+    # is ``fit_partitions`` when set, else one per ``fit_rows_per_partition``
+    # input rows (at least ``fit_min_partitions``): a function of the data
+    # alone, so runs over the same input agree on any cluster.
+    fit_partitions: int | None = None
+    fit_rows_per_partition: int = 200_000
+    fit_min_partitions: int = 8
 
 
 @dataclass(frozen=True)

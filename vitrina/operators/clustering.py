@@ -56,9 +56,20 @@ def feature_pipeline(config: IndexConfig = IndexConfig()) -> Pipeline:
     )
 
 
-def fit_layout(keyworded: DataFrame, config: IndexConfig = IndexConfig()) -> DataFrame:
-    """Products in a layout that depends only on their rows."""
-    return keyworded.repartition(config.fit_partitions, *KEY).sortWithinPartitions(*KEY)
+def fit_partitions(rows: int, config: IndexConfig = IndexConfig()) -> int:
+    """Partition count of the fit layout for an input of ``rows`` rows."""
+    if config.fit_partitions:
+        return config.fit_partitions
+    return max(config.fit_min_partitions, -(-rows // config.fit_rows_per_partition))
+
+
+def fit_layout(keyworded: DataFrame, config: IndexConfig = IndexConfig(), rows: int | None = None) -> DataFrame:
+    """Products in a layout that depends only on their rows.
+
+    ``rows`` sizes the layout; it is counted when not given.
+    """
+    n = fit_partitions(keyworded.count() if rows is None and not config.fit_partitions else (rows or 0), config)
+    return keyworded.repartition(n, *KEY).sortWithinPartitions(*KEY)
 
 
 def hashed_term_frequencies(keyworded: DataFrame, config: IndexConfig = IndexConfig()) -> DataFrame:
@@ -91,9 +102,9 @@ def distinct_vectors(featurized: DataFrame, at_most: int, col: str = "features")
     return hashes.limit(at_most).count()
 
 
-def prepare_fit_input(keyworded: DataFrame, config: IndexConfig = IndexConfig()) -> DataFrame:
+def prepare_fit_input(keyworded: DataFrame, config: IndexConfig = IndexConfig(), rows: int | None = None) -> DataFrame:
     """Products laid out for the fit and checkpointed to the shared checkpoint folder."""
-    return materialize(fit_layout(keyworded, config))
+    return materialize(fit_layout(keyworded, config, rows))
 
 
 def fit_clusters(

@@ -25,6 +25,8 @@ size follows the number of distinct words, not of products or phrases.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,25 +71,49 @@ def title_token_grams(products: DataFrame, gram: int = GRAM) -> DataFrame:
     return per_token.select("category", F.explode(grams).alias("gram"), "token", "cluster_id")
 
 
-def title_word_hits(words: DataFrame, products: DataFrame, gram: int = GRAM) -> DataFrame:
+@dataclass(frozen=True)
+class ProductLookups:
+    """Tables derived from the published products that recommendation reads.
+
+    ``grams`` is :func:`title_token_grams` and ``dominant`` is
+    :func:`dominant_cluster`.  A batch run derives them inside its plan; a
+    stream derives them once and checkpoints them, so micro-batches do not
+    re-read the whole product table.
+    """
+
+    grams: DataFrame
+    dominant: DataFrame
+
+
+def product_lookups(products: DataFrame) -> ProductLookups:
+    return ProductLookups(title_token_grams(products), dominant_cluster(products))
+
+
+def title_word_hits(words: DataFrame, grams: DataFrame, gram: int = GRAM) -> DataFrame:
     """``category, word, cluster_id``: words found in some title of their category.
 
     ``words`` has ``category, word`` with words of at least ``gram``
-    characters; ``cluster_id`` is the lowest cluster among matching titles.
+    characters and ``grams`` is :func:`title_token_grams` of the products;
+    ``cluster_id`` is the lowest cluster among matching titles.
     """
     wanted = words.select("category", "word").distinct().withColumn("gram", F.substring("word", 1, gram))
-    grams = title_token_grams(products, gram)
     candidates = wanted.join(grams, ["category", "gram"])
     found = candidates.filter(F.col("token").contains(F.col("word")))
     return found.groupBy("category", "word").agg(F.min("cluster_id").alias("cluster_id"))
 
 
-def match_title_cluster(chosen: DataFrame, products: DataFrame, config: RecommendConfig = RecommendConfig()) -> DataFrame:
+def match_title_cluster(
+    chosen: DataFrame,
+    products: DataFrame,
+    config: RecommendConfig = RecommendConfig(),
+    lookups: ProductLookups | None = None,
+) -> DataFrame:
     """``query_id, category, word, cluster_id`` for phrases with a title match."""
+    grams = lookups.grams if lookups is not None else title_token_grams(products, GRAM)
     words = chosen.filter(F.col("category").isNotNull()).select(
         "query_id", "category", F.posexplode("words").alias("pos", "word")
     ).filter(F.length("word") >= config.title_word_min_len)
-    hits = title_word_hits(words, products, GRAM)
+    hits = title_word_hits(words, grams, GRAM)
     matched = words.join(hits, ["category", "word"])
     first = matched.groupBy("query_id").agg(
         F.min(F.struct("pos", "category", "word", "cluster_id")).alias("_first")
@@ -100,10 +126,17 @@ def match_title_cluster(chosen: DataFrame, products: DataFrame, config: Recommen
     )
 
 
-def resolve_cluster(chosen: DataFrame, products: DataFrame, config: RecommendConfig = RecommendConfig()) -> DataFrame:
+def resolve_cluster(
+    chosen: DataFrame,
+    products: DataFrame,
+    config: RecommendConfig = RecommendConfig(),
+    lookups: ProductLookups | None = None,
+) -> DataFrame:
     """Add ``cluster_id`` and ``cluster_source`` ('title', 'dominant' or NULL)."""
-    title = match_title_cluster(chosen, products, config).select("query_id", F.col("cluster_id").alias("_title_cluster"))
-    dominant = dominant_cluster(products).select("category", F.col("cluster_id").alias("_dominant_cluster"))
+    lookups = lookups or product_lookups(products)
+    title = match_title_cluster(chosen, products, config, lookups)
+    title = title.select("query_id", F.col("cluster_id").alias("_title_cluster"))
+    dominant = lookups.dominant.select("category", F.col("cluster_id").alias("_dominant_cluster"))
     out = chosen.join(title, "query_id", "left").join(dominant, "category", "left")
     source = (
         F.when(F.col("_title_cluster").isNotNull(), F.lit("title"))
@@ -249,10 +282,11 @@ def resolved_phrases(
     products: DataFrame,
     clusters: DataFrame,
     config: RecommendConfig = RecommendConfig(),
+    lookups: ProductLookups | None = None,
 ) -> DataFrame:
     """Distinct phrases with category, cluster and cluster keywords."""
     chosen = best_category(distinct_phrases(search_phrases), categories, config)
-    resolved = resolve_cluster(chosen, products, config)
+    resolved = resolve_cluster(chosen, products, config, lookups)
     return lookup_cluster_keywords(resolved, clusters, config)
 
 
@@ -262,7 +296,8 @@ def recommend(
     products: DataFrame,
     clusters: DataFrame,
     config: RecommendConfig = RecommendConfig(),
+    lookups: ProductLookups | None = None,
 ) -> DataFrame:
     """One recommendation row per distinct query_id."""
-    resolved = resolved_phrases(search_phrases, categories, products, clusters, config)
+    resolved = resolved_phrases(search_phrases, categories, products, clusters, config, lookups)
     return recommendation_columns(seo_texts(resolved, config), config)

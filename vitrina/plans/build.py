@@ -44,10 +44,13 @@ def keyworded_products(products: DataFrame, stop_words, config: IndexConfig = In
     """Categorised, deduplicated products with keywords, laid out for the fit and checkpointed.
 
     The category branch, the k-means fit and the cluster branch all read
-    this one checkpoint.
+    this one checkpoint.  The layout is sized by the number of distinct
+    products, counted on the two key columns only.
     """
-    deduped = prepare.dedup_products(prepare.filter_categorized(products))
-    return cl.prepare_fit_input(kw.extract_keywords(deduped, stop_words), config)
+    categorized = prepare.filter_categorized(products)
+    rows = categorized.select(*cl.KEY).distinct().count()
+    deduped = prepare.dedup_products(categorized)
+    return cl.prepare_fit_input(kw.extract_keywords(deduped, stop_words), config, rows=rows)
 
 
 def build_index(

@@ -4,10 +4,12 @@ Phrases are read as a stream of Parquet files with ``query_id, query,
 asked_at``.  Resent copies of a query_id are dropped by a deduplication
 whose state is bounded by an event-time watermark; the allowed lateness
 covers phrases typed up to 72 hours before rows already seen, so late
-phrases are still answered.  Each micro-batch is recommended against the
-fixed published index and written to its own batch folder in overwrite
-mode: a batch re-run after a failure replaces its own output, so a stop
-and restart neither loses nor repeats a phrase.
+phrases are still answered.  The tables derived from the products (title
+token 4-grams, dominant clusters) are checkpointed once when the stream
+starts.  Each micro-batch is recommended against the fixed published
+index and written to its own batch folder in overwrite mode: a batch
+re-run after a failure replaces its own output, so a stop and restart
+neither loses nor repeats a phrase.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from vitrina.config import RecommendConfig
-from vitrina.operators.recommend import recommend
+from vitrina.operators.recommend import ProductLookups, product_lookups, recommend
+from vitrina.session import materialize
 from vitrina.sources.index_store import read_index
 
 PHRASES = StructType(
@@ -51,12 +54,13 @@ def start_recommend_stream(
     """Start the stream; with ``available_now`` it stops after the files present now."""
     index = read_index(spark, index_root)
     categories = index.categories.cache()
-    products = index.products.cache()
     clusters = index.clusters.cache()
+    derived = product_lookups(index.products)
+    lookups = ProductLookups(materialize(derived.grams), materialize(derived.dominant))
     target = out.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = recommend(batch, categories, products, clusters, config)
+        recs = recommend(batch, categories, index.products, clusters, config, lookups)
         recs.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     phrases = unique_phrases(spark, source, max_files_per_trigger=max_files_per_trigger)
