@@ -78,9 +78,11 @@ def spread(lines: DataFrame) -> DataFrame:
     """Spread lines over the session's parallelism when the scan has fewer splits.
 
     Decoding is CPU-bound; a dump of a few large unsplittable shards would
-    otherwise leave most cores idle.  Inputs with enough splits are left as
-    they are, so a large dump is not shuffled.
+    otherwise leave most cores idle.  Inputs with enough splits, and
+    streams, are left as they are, so a large dump is not shuffled.
     """
+    if lines.isStreaming:
+        return lines
     target = lines.sparkSession.sparkContext.defaultParallelism
     return lines.repartition(target) if lines.rdd.getNumPartitions() < target else lines
 
