@@ -19,7 +19,6 @@ WHITESPACE_CLASS = (
     "[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}"
     "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
-NON_WHITESPACE_RUN = WHITESPACE_CLASS.replace("[", "[^", 1) + "+"
 # The same characters as a plain string, for trimming the ends.
 WHITESPACE_CHARS = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -27,6 +26,7 @@ WHITESPACE_CHARS = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 NON_LETTER = "[^\\p{L}]"
+NON_LETTER_OR_WHITESPACE = "[^\\p{L}" + WHITESPACE_CLASS[1:]
 
 
 def col_of(c: Column | str) -> Column:
@@ -39,11 +39,14 @@ def strip_ws(c: Column | str) -> Column:
 
 
 def split_ws(c: Column | str) -> Column:
-    """Maximal runs of non-whitespace, in order; NULL or blank gives []."""
-    return F.coalesce(
-        F.regexp_extract_all(col_of(c), F.lit(NON_WHITESPACE_RUN), 0),
-        F.array().cast("array<string>"),
-    )
+    """Maximal runs of non-whitespace, in order; NULL or blank gives [].
+
+    Splitting on whitespace runs leaves at most a leading and a trailing
+    empty string, which ``array_remove`` drops; this is several times
+    faster than extracting the runs with ``regexp_extract_all``.
+    """
+    parts = F.array_remove(F.split(col_of(c), WHITESPACE_CLASS + "+"), "")
+    return F.coalesce(parts, F.array().cast("array<string>"))
 
 
 def capitalize(c: Column | str) -> Column:
@@ -57,6 +60,19 @@ def normalize_token(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), NON_LETTER, "")
 
 
+def normalized_words(c: Column | str) -> Column:
+    """The whitespace tokens of a text, each lower-cased and reduced to its letters, empties dropped.
+
+    Equal to splitting first and normalising each token, but done on the
+    whole text at once: lower-casing never creates or removes whitespace,
+    and removing every character that is neither a letter nor whitespace
+    leaves the token boundaries in place, while a token with no letters
+    disappears into a longer whitespace run.  No per-element lambda runs.
+    """
+    letters = F.regexp_replace(F.lower(col_of(c)), NON_LETTER_OR_WHITESPACE, "")
+    return split_ws(letters)
+
+
 def replace_controls(c: Column | str) -> Column:
     """Each LF, CR and tab becomes one space."""
     return F.translate(col_of(c), "\n\r\t", "   ")

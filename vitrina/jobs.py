@@ -31,7 +31,7 @@ def _keyworded(spark: SparkSession, root: str) -> DataFrame:
 
 def _normalized(spark: SparkSession, root: str) -> DataFrame:
     text = prepare.compose_full_text(_products(spark, root))
-    return kw.normalize_tokens(kw.tokenize(text))
+    return kw.normalize_text(kw.tokenize(text))
 
 
 # ---------------------------------------------------------------- products

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.config import IndexConfig
-from vitrina.functions.text import normalize_token, split_ws
+from vitrina.functions.text import normalize_token, normalized_words, split_ws
 from vitrina.operators.prepare import compose_full_text
 
 # A stop-word list is shipped to every task inside the plan; this bounds it.
@@ -44,6 +44,11 @@ def normalize_tokens(df: DataFrame, col: str = "tokens", out: str = "normalized"
     return df.withColumn(out, F.filter(cleaned, lambda t: t != ""))
 
 
+def normalize_text(df: DataFrame, col: str = "full_text", out: str = "normalized") -> DataFrame:
+    """The normalized tokens straight from the text, in one pass (see :func:`normalized_words`)."""
+    return df.withColumn(out, normalized_words(col))
+
+
 def stop_words_remover(words: list[str], col: str = "normalized", out: str = "keywords") -> StopWordsRemover:
     """Exact, case-sensitive stop-word removal (tokens are already lower-case)."""
     return StopWordsRemover(inputCol=col, outputCol=out, stopWords=words, caseSensitive=True)
@@ -60,8 +65,7 @@ def extract_keywords(df: DataFrame, stop_words: DataFrame | Iterable[str]) -> Da
     Returns ``sku_id, category, raw_title, text_keywords, keywords``.
     """
     words = stop_word_list(stop_words)
-    text = compose_full_text(df)
-    normalized = normalize_tokens(tokenize(text))
+    normalized = normalize_text(compose_full_text(df))
     keyworded = stop_words_remover(words).transform(normalized)
     return keyworded.select(
         "sku_id",
