@@ -94,3 +94,23 @@ def test_end_to_end_category_columns_are_fixed(spark, data_root):
     assert _rows(got) == _rows(chosen.select("query_id", "category", "product_count"))
     assert recs.select("query_id").distinct().count() == recs.count()
     assert recs.filter(F.col("seo_title").isNull() | F.col("seo_description").isNull()).count() == 0
+
+
+def test_saved_models_reload_and_agree(spark, data_root, tmp_out):
+    from pyspark.ml import PipelineModel
+
+    from vitrina.operators import clustering as cl
+    from vitrina.operators import keywords as kw
+    from vitrina.operators import prepare
+    from vitrina.plans.build import keyword_model_path, model_path
+
+    root = f"{data_root}/odd"
+    catalog = spark.read.parquet(f"{root}/catalog.parquet")
+    stop = spark.read.parquet(f"{root}/stop_words.parquet")
+    report = build_index(catalog, stop, f"{tmp_out}/idx")
+    products = prepare.products(catalog)
+    keywords = kw.extract_keywords(products, PipelineModel.load(keyword_model_path(f"{tmp_out}/idx")))
+    assert _rows(keywords) == _rows(kw.extract_keywords(products, stop))
+    labelled = cl.apply_model(PipelineModel.load(model_path(f"{tmp_out}/idx")), keywords)
+    got = labelled.select("sku_id", "category", "raw_title", "cluster_id")
+    assert _rows(got) == _rows(report.index.products)

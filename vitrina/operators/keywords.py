@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.config import IndexConfig
-from vitrina.functions.text import normalize_token, normalized_words, split_ws
+from vitrina.functions.text import NON_LETTER_OR_WHITESPACE, WHITESPACE_CLASS, normalize_token, normalized_words, split_ws
 from vitrina.operators.prepare import compose_full_text
 
 # A stop-word list is shipped to every task inside the plan; this bounds it.
@@ -59,21 +60,40 @@ def remove_stopwords(df: DataFrame, stop_words: DataFrame | Iterable[str], col:
     return stop_words_remover(stop_word_list(stop_words), col, out).transform(df)
 
 
-def extract_keywords(df: DataFrame, stop_words: DataFrame | Iterable[str]) -> DataFrame:
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def keyword_model(stop_words: DataFrame | Iterable[str]) -> PipelineModel:
+    """The keyword step as a saveable pipeline with nothing to fit.
+
+    Title and description joined by a space, lower-cased, non-letters
+    removed, split on whitespace (the one-pass form of
+    :func:`normalized_words`), stop words removed, and the keywords joined
+    into ``text_keywords``.
+    """
+    normalize = SQLTransformer(
+        statement=(
+            "SELECT *, array_remove(split(regexp_replace(lower(concat_ws(' ', raw_title, description)), "
+            f"{_sql_string(NON_LETTER_OR_WHITESPACE)}, ''), {_sql_string(WHITESPACE_CLASS + '+')}), '') "
+            "AS normalized FROM __THIS__"
+        )
+    )
+    join = SQLTransformer(
+        statement="SELECT sku_id, category, raw_title, concat_ws(' ', keywords) AS text_keywords, keywords FROM __THIS__"
+    )
+    return PipelineModel(stages=[normalize, stop_words_remover(stop_word_list(stop_words)), join])
+
+
+def extract_keywords(df: DataFrame, stop_words: DataFrame | Iterable[str] | PipelineModel) -> DataFrame:
     """Add ``keywords`` (array) and ``text_keywords`` (space-joined) to products.
 
     Returns ``sku_id, category, raw_title, text_keywords, keywords``.
+    ``stop_words`` may also be a keyword model from :func:`keyword_model`,
+    for instance one saved with the index and loaded again.
     """
-    words = stop_word_list(stop_words)
-    normalized = normalize_text(compose_full_text(df))
-    keyworded = stop_words_remover(words).transform(normalized)
-    return keyworded.select(
-        "sku_id",
-        "category",
-        "raw_title",
-        F.concat_ws(" ", "keywords").alias("text_keywords"),
-        "keywords",
-    )
+    model = stop_words if isinstance(stop_words, PipelineModel) else keyword_model(stop_words)
+    return model.transform(df)
 
 
 def explode_keywords(df: DataFrame, key: str | list[str], min_len: int = 3) -> DataFrame:

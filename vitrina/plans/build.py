@@ -5,8 +5,8 @@ Products are filtered to those with a category and deduplicated by
 k-means fit and checkpointed, since the category branch, the fit and the
 cluster branch all read them.  The category branch does not depend on clustering.  The
 three index tables are written under one root, replacing an earlier
-index unless the caller asks to keep it, and the fitted feature and
-k-means pipeline is saved beside them.
+index unless the caller asks to keep it, and the keyword step and the
+fitted feature and k-means pipeline are saved beside them.
 """
 
 from __future__ import annotations
@@ -40,6 +40,10 @@ def model_path(root: str) -> str:
     return f"{root.rstrip('/')}/models/clusters"
 
 
+def keyword_model_path(root: str) -> str:
+    return f"{root.rstrip('/')}/models/keywords"
+
+
 def keyworded_products(products: DataFrame, stop_words, config: IndexConfig = IndexConfig()) -> DataFrame:
     """Categorised, deduplicated products with keywords, laid out for the fit and checkpointed.
 
@@ -71,6 +75,7 @@ def build_index(
     index = Index(categories, kw.cluster_keywords(clustered, config), cl.clustered_products(clustered))
     write_index(index, root, overwrite=True)
     cl.save_models(model, model_path(root))
+    kw.keyword_model(stop_words).write().overwrite().save(keyword_model_path(root))
     featurized.unpersist()
     return _report(read_index(spark, root), rebuilt=True)
 
