@@ -36,3 +36,15 @@ def test_quarantine_reasons_match_rules(spark, data_root, folder):
     got = jobs.quarantine_rejected_lines(spark, root).collect()
     assert normalized(got) == normalized(want)
     assert collections.Counter(r[3] for r in want).keys() >= {"invalid_json", "not_object"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejections_by_reason_match_rules(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    want = collections.Counter()
+    for shard, _, line in _lines(spark, root):
+        reason, _ = decode(line)
+        if reason is not None:
+            want[(shard, reason)] += 1
+    got = {(r.shard, r.reason): r.lines for r in jobs.rejections_by_reason(spark, root).collect()}
+    assert got == dict(want)

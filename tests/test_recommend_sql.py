@@ -38,3 +38,10 @@ def test_job_matches_sql(spark, data_root, name, folder):
     # A large one-word category has a positive prior for every phrase, so
     # these tables may have no fallback at all.
     assert rows > 0 or name == "fallback_phrases"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_phrase_routing_matches_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    df = jobs.phrase_routing_by_category(spark, root)
+    assert assert_same_rows(df, root, reference_sql("phrase_routing_by_category")) > 0

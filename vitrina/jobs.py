@@ -222,6 +222,13 @@ def seo_description(spark: SparkSession, root: str) -> DataFrame:
     return _texts(spark, root).select("query_id", "seo_description")
 
 
+def phrase_routing_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases per chosen category, with fallbacks and how clusters were found."""
+    from vitrina.operators.summary import phrase_routing
+
+    return phrase_routing(_resolved(spark, root))
+
+
 def recommend_seo(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Category, cluster, keywords and SEO texts for every distinct phrase.
 
@@ -273,6 +280,11 @@ def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
     return ingest.quarantine(_lines(spark, root))
 
 
+def rejections_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected dump lines counted per shard and reason."""
+    return ingest.rejections_by_reason(_lines(spark, root))
+
+
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per shard: lines read, accepted, rejected and distinct ids."""
     return ingest.ingest_summary(_lines(spark, root))

@@ -229,6 +229,11 @@ def ingest_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejections_by_reason(lines: DataFrame) -> DataFrame:
+    """``shard, reason, lines``: rejected lines counted per shard and reason."""
+    return quarantine(lines).groupBy("shard", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def empty_as_null(products: DataFrame, cols: tuple[str, ...] = ("category", "raw_title", "description", "brand", "colors")) -> DataFrame:
     """Read '' as NULL, as a reload of the written text table would."""
     return products.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in cols else F.col(c) for c in products.columns])

@@ -40,3 +40,24 @@ def index_summary(index: Index) -> DataFrame:
         index.clusters.select(count).scalar().alias("keyword_clusters"),
         empty.select(count).scalar().alias("empty_clusters"),
     )
+
+
+def phrase_routing(resolved: DataFrame) -> DataFrame:
+    """Per chosen category: how many phrases landed there and how their cluster was found.
+
+    ``resolved`` has one row per phrase with ``category``, ``fallback`` and
+    ``cluster_source``.  Returns ``category, phrases, fallbacks,
+    title_matches, dominant_matches, unclustered``; a grouped count that
+    combines map-side.
+    """
+    def n(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    source = F.col("cluster_source")
+    return resolved.groupBy("category").agg(
+        F.count(F.lit(1)).alias("phrases"),
+        n(F.col("fallback")).alias("fallbacks"),
+        n(source == "title").alias("title_matches"),
+        n(source == "dominant").alias("dominant_matches"),
+        n(source.isNull()).alias("unclustered"),
+    )
