@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.config import IndexConfig, RecommendConfig
+from vitrina.config import IndexConfig
 from vitrina.operators import keywords as kw
 from vitrina.operators import clustering as cl
 from vitrina.operators import ingest, matching, prepare
@@ -258,7 +258,9 @@ def recommend_category_only(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "product_lines").select("shard", "line_no", "line")
+    from vitrina.sources.raw_lines import lines_from_table
+
+    return lines_from_table(read_table(spark, root, "product_lines"))
 
 
 def _accepted(spark: SparkSession, root: str) -> DataFrame:

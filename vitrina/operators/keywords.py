@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from vitrina.config import IndexConfig
 from vitrina.functions.text import NON_LETTER_OR_WHITESPACE, WHITESPACE_CLASS, normalize_token, normalized_words, split_ws
-from vitrina.operators.prepare import compose_full_text
 
 # A stop-word list is shipped to every task inside the plan; this bounds it.
 MAX_STOP_WORDS = 1_000_000

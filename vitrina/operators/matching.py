@@ -27,16 +27,22 @@ from pyspark.sql import functions as F
 
 from vitrina.config import RecommendConfig
 from vitrina.functions.text import split_ws, stem
+from vitrina.session import materialize, row_count_at_most
 
 
-def distinct_phrases(search_phrases: DataFrame) -> DataFrame:
+def distinct_phrases(search_phrases: DataFrame, checkpoint: bool = True) -> DataFrame:
     """One row per query_id (resent copies are identical); adds ``words``.
 
     ``words`` is the lower-cased phrase split on whitespace, punctuation
-    kept; a NULL phrase counts as ''.
+    kept; a NULL phrase counts as ''.  Every later step reads the phrases
+    more than once (scores, the best-prior candidate, the final join), and
+    each read would repeat the deduplication shuffle with its own column
+    pruning; so the result is checkpointed once to the shared checkpoint
+    folder.
     """
     phrases = search_phrases.select("query_id", "query").dropDuplicates(["query_id"])
-    return phrases.withColumn("words", split_ws(F.lower(F.coalesce(F.col("query"), F.lit("")))))
+    phrases = phrases.withColumn("words", split_ws(F.lower(F.coalesce(F.col("query"), F.lit("")))))
+    return materialize(phrases) if checkpoint else phrases
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -45,8 +51,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     Counting stops after ``max_rows + 1`` rows.  A larger table is left to
     a shuffle join.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
 def _stem(c: Column | str, config: RecommendConfig) -> Column:
@@ -103,7 +108,7 @@ def _pair_scores(phrases: DataFrame, categories: DataFrame, config: RecommendCon
     category-name word, a few per category.
     """
     if small is None:
-        small = categories.limit(config.broadcast_rows + 1).count() <= config.broadcast_rows
+        small = row_count_at_most(categories, config.broadcast_rows)
     query_stems = phrases.select("query_id", F.explode(F.array_distinct("words")).alias("word")).select(
         "query_id", _stem("word", config).alias("stem")
     )
@@ -137,25 +142,24 @@ def best_category(phrases: DataFrame, categories: DataFrame, config: RecommendCo
     fallback) and ``fallback`` whether no score was above 0.  An empty
     category table gives NULL categories.
     """
-    small = categories.limit(config.broadcast_rows + 1).count() <= config.broadcast_rows
+    small = row_count_at_most(categories, config.broadcast_rows)
     terms = category_terms(categories, config)
     scores = _pair_scores(phrases, categories, config, small)
-    # Order by negated score then name, so min() picks the winner.
-    matched = scores.groupBy("query_id").agg(
-        F.min(F.struct((-F.col("score_milli")).alias("neg"), F.col("category"))).alias("_matched")
-    )
+    # Candidates ordered by negated score then name, so min() picks the
+    # winner: every scored pair, plus the best-prior category for every
+    # phrase (NULL when there are no categories at all).
     best_prior = terms.select(
         F.min(F.struct((-F.col("prior_milli")).alias("neg"), F.col("category"))).alias("b")
     ).scalar()
     largest = terms.select(
         F.min(F.struct((-F.col("product_count")).alias("neg"), F.col("category"))).alias("b")
     ).scalar()
-    joined = phrases.join(matched, "query_id", "left")
-    top = F.least(F.col("_matched"), best_prior)
-    chosen = joined.withColumn("_top", F.coalesce(top, F.col("_matched"), best_prior))
+    matched = scores.select("query_id", F.struct((-F.col("score_milli")).alias("neg"), F.col("category")).alias("_cand"))
+    prior = phrases.select("query_id", best_prior.alias("_cand"))
+    top = matched.unionByName(prior).groupBy("query_id").agg(F.min("_cand").alias("_top"))
     best_milli = -F.col("_top.neg")
     fallback = F.coalesce(best_milli <= 0, F.lit(True))
-    chosen = chosen.select(
+    chosen = phrases.join(top, "query_id", "left").select(
         *phrases.columns,
         F.when(fallback, largest["category"]).otherwise(F.col("_top.category")).alias("category"),
         (best_milli / 1000.0).alias("best_score"),

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from vitrina.config import RecommendConfig
 from vitrina.functions.text import capitalize, split_ws, strip_ws
 from vitrina.operators.matching import best_category, bounded_broadcast, distinct_phrases
+from vitrina.session import materialize
 
 GRAM = 4
 
@@ -284,8 +285,12 @@ def resolved_phrases(
     config: RecommendConfig = RecommendConfig(),
     lookups: ProductLookups | None = None,
 ) -> DataFrame:
-    """Distinct phrases with category, cluster and cluster keywords."""
-    chosen = best_category(distinct_phrases(search_phrases), categories, config)
+    """Distinct phrases with category, cluster and cluster keywords.
+
+    The chosen categories are read twice, for the title match and for the
+    final join, so they are checkpointed once rather than scored twice.
+    """
+    chosen = materialize(best_category(distinct_phrases(search_phrases), categories, config))
     resolved = resolve_cluster(chosen, products, config, lookups)
     return lookup_cluster_keywords(resolved, clusters, config)
 

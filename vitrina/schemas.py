@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -92,11 +91,3 @@ RECOMMENDATIONS = StructType(
         StructField("seo_description", StringType()),
     ]
 )
-
-LOAD_STATUS = StructType(
-    [
-        StructField("table_name", StringType()),
-        StructField("present", BooleanType()),
-        StructField("rows", LongType()),
-    ]
-)
