@@ -101,3 +101,15 @@ def test_tsv_round_trip(spark, data_root, tmp_out):
         if name.endswith(".csv"):
             with open(os.path.join(path, name), encoding="utf-8") as f:
                 assert f.readline().rstrip("\n").split("\t")[:2] == ["sku_id", "category"]
+
+
+def test_ingest_reports_counts_and_limits(spark, tmp_out):
+    from vitrina.plans.build import ingest_catalog
+
+    _write_zst(tmp_out, "dump-000.jsonl.zst", FIXTURE_LINES)
+    lines = read_raw_shards(spark, tmp_out)
+    table, counts = ingest_catalog(lines, f"{tmp_out}/products")
+    assert counts == {"lines": 11, "accepted": 5}
+    assert table.count() == 5 and table.filter("category IS NULL").count() == 2
+    limited, counts = ingest_catalog(lines, f"{tmp_out}/products-2", limit=2)
+    assert limited.count() == 2 and counts["accepted"] == 2

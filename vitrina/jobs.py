@@ -294,14 +294,7 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_product_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Id, category, title and brand chosen among their alias keys."""
-    return _accepted(spark, root).select(
-        "shard",
-        "line_no",
-        ingest.sku_id(),
-        ingest.clean_alias(*ingest.ALIASES["category"]).alias("category"),
-        ingest.clean_alias(*ingest.ALIASES["raw_title"]).alias("raw_title"),
-        ingest.clean_alias(*ingest.ALIASES["brand"]).alias("brand"),
-    )
+    return ingest.resolve_aliases(ingest.decode_records(ingest.spread(_lines(spark, root))))
 
 
 def clean_product_text(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
@@ -87,12 +87,13 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines.repartition(target) if lines.rdd.getNumPartitions() < target else lines
 
 
-def decode_records(lines: DataFrame, col: str = "line") -> DataFrame:
+def decode_records(lines: DataFrame, col: str = "line", observation: Observation | None = None) -> DataFrame:
     """Add ``rec`` (the wanted keys as variants), their JSON types and truthiness, and ``reason``.
 
     Each stage is its own projection, so a key's JSON type and truthiness
     are computed once per row and then referenced, rather than re-derived
-    inside every expression that needs them.
+    inside every expression that needs them.  ``observation``, when
+    given, receives the ``lines`` and ``accepted`` counts of the run.
     """
     line = F.col(col)
     checked = lines.select("*", _one_json_value(line).alias("_valid"))
@@ -114,7 +115,7 @@ def decode_records(lines: DataFrame, col: str = "line") -> DataFrame:
     # pushing the accepted-line filter below this point, which would copy
     # the JSON parse into the filter condition once per field.
     return decoded.observe(
-        f"ingest-{uuid.uuid4().hex[:8]}",
+        observation or f"ingest-{uuid.uuid4().hex[:8]}",
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("accepted"),
     )
@@ -161,6 +162,22 @@ def _real(v: Column, t: Column) -> Column:
     return F.coalesce(F.when(jv.is_number(v, t), jv.as_double(v)), text.try_cast("double"))
 
 
+def resolve_aliases(decoded: DataFrame) -> DataFrame:
+    """``shard, line_no, sku_id, category, raw_title, brand`` of accepted records.
+
+    Each field takes the first truthy of its alias keys; the text fields
+    are cleaned, and ``sku_id`` falls back to ``id`` as given.
+    """
+    return accepted(decoded).select(
+        "shard",
+        "line_no",
+        sku_id(),
+        clean_alias(*ALIASES["category"]).alias("category"),
+        clean_alias(*ALIASES["raw_title"]).alias("raw_title"),
+        clean_alias(*ALIASES["brand"]).alias("brand"),
+    )
+
+
 def sku_id() -> Column:
     """``nm_id`` when truthy, else ``id`` as given (0 stays 0, absent or null is NULL)."""
     first, second = ALIASES["sku_id"]
@@ -205,9 +222,9 @@ def product_columns() -> list[Column]:
     ]
 
 
-def ingest_records(lines: DataFrame) -> DataFrame:
+def ingest_records(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Accepted lines as ``shard, line_no`` plus the nine product columns."""
-    return accepted(decode_records(spread(lines))).select("shard", "line_no", *product_columns())
+    return accepted(decode_records(spread(lines), observation=observation)).select("shard", "line_no", *product_columns())
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

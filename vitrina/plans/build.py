@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vitrina.config import IndexConfig
@@ -103,23 +103,39 @@ def build_category_index(
     return spark.read.parquet(path)
 
 
-def ingest_products(lines: DataFrame, path: str | None = None, fmt: str = "parquet") -> DataFrame:
+def ingest_products(lines: DataFrame, path: str | None = None, fmt: str = "parquet", limit: int | None = None) -> DataFrame:
     """Ingest dump lines into the product table, '' read as NULL as on reload.
 
-    With ``path`` the table is written there (Parquet, or tab-separated
-    text with ``fmt='tsv'``), replacing an earlier one, and read back.
+    With ``limit`` only the first ``limit`` accepted lines in file order are
+    kept.  With ``path`` the table is written there (Parquet, or
+    tab-separated text with ``fmt='tsv'``), replacing an earlier one, and
+    read back.
     """
-    records = ingest.ingest_records(lines).drop("shard", "line_no")
+    return ingest_catalog(lines, path, fmt, limit)[0]
+
+
+def ingest_catalog(
+    lines: DataFrame, path: str | None = None, fmt: str = "parquet", limit: int | None = None
+) -> tuple[DataFrame, dict | None]:
+    """Like :func:`ingest_products`, also returning the run's counts when written.
+
+    The counts (``lines`` read and ``accepted``) come from metrics observed
+    during the write itself, so reporting them costs no extra pass.
+    """
+    if limit is not None:
+        lines = ingest.limit_records(lines, limit)
+    observation = Observation("ingest") if path is not None else None
+    records = ingest.ingest_records(lines, observation).drop("shard", "line_no")
     if path is None:
-        return ingest.empty_as_null(records)
+        return ingest.empty_as_null(records), None
     spark = lines.sparkSession
     if fmt == "tsv":
         from vitrina.sources.tsv import read_products_tsv
 
         write_products_tsv(records, path)
-        return read_products_tsv(spark, path)
+        return read_products_tsv(spark, path), observation.get
     ingest.empty_as_null(records).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), observation.get
 
 
 def build_summary(lines: DataFrame, stop_words, config: IndexConfig = IndexConfig()) -> DataFrame:

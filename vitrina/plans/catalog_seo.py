@@ -54,12 +54,14 @@ def run_catalog_seo(
     index_config: IndexConfig = IndexConfig(),
     config: RecommendConfig = RecommendConfig(),
     keep_index: bool = False,
+    limit: int | None = None,
 ) -> tuple[BuildReport, DataFrame]:
     """Ingest dump lines, build the index and recommend for every phrase.
 
-    Rejected lines are skipped.  With ``keep_index`` an index already
-    under ``root`` is used as it is instead of being rebuilt.
+    Rejected lines are skipped; ``limit`` keeps the first accepted lines in
+    file order.  With ``keep_index`` an index already under ``root`` is
+    used as it is instead of being rebuilt.
     """
-    products = ingest_products(lines, _path(root, "products"))
+    products = ingest_products(lines, _path(root, "products"), limit=limit)
     report = build_index(products, stop_words, root, index_config, overwrite=not keep_index)
     return report, recommend_into(phrases, report, root, config)
