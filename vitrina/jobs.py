@@ -364,6 +364,7 @@ def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
     return featurized.select("sku_id", "category", "raw_title", cl.vector_as_map("features", "tf").alias("features"))
 
 
+
 def fit_product_clusters(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """k-means cluster of every product; the fitted model is saved."""
     from vitrina.session import scratch_path

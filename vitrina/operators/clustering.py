@@ -57,7 +57,7 @@ def feature_pipeline(config: IndexConfig = IndexConfig()) -> Pipeline:
 
 
 def fit_partitions(rows: int, config: IndexConfig = IndexConfig()) -> int:
-    """Partition count of the fit layout for an input of ``rows`` rows."""
+    """Partition count of the fit layout for ``rows`` products."""
     if config.fit_partitions:
         return config.fit_partitions
     return max(config.fit_min_partitions, -(-rows // config.fit_rows_per_partition))
@@ -66,16 +66,27 @@ def fit_partitions(rows: int, config: IndexConfig = IndexConfig()) -> int:
 def fit_layout(keyworded: DataFrame, config: IndexConfig = IndexConfig(), rows: int | None = None) -> DataFrame:
     """Products in a layout that depends only on their rows.
 
-    ``rows`` sizes the layout; it is counted when not given.
+    ``rows`` (the product count) sizes the layout; it is counted when not
+    given.
     """
-    n = fit_partitions(keyworded.count() if rows is None and not config.fit_partitions else (rows or 0), config)
+    if rows is None and not config.fit_partitions:
+        rows = keyworded.count()
+    n = fit_partitions(rows or 0, config)
     return keyworded.repartition(n, *KEY).sortWithinPartitions(*KEY)
 
 
 def hashed_term_frequencies(keyworded: DataFrame, config: IndexConfig = IndexConfig()) -> DataFrame:
     """Adds ``words`` and the term-frequency vector ``tf`` (nothing to fit)."""
-    tokens = Tokenizer(inputCol="text_keywords", outputCol="words").transform(keyworded)
-    return HashingTF(inputCol="words", outputCol="tf", numFeatures=config.num_features).transform(tokens)
+    return _hashing(config).transform(keyworded)
+
+
+def _hashing(config: IndexConfig) -> PipelineModel:
+    return PipelineModel(
+        stages=[
+            Tokenizer(inputCol="text_keywords", outputCol="words"),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=config.num_features),
+        ]
+    )
 
 
 def vector_as_map(col: str, keys_from: str | None = None) -> F.Column:
@@ -90,21 +101,30 @@ def vector_as_map(col: str, keys_from: str | None = None) -> F.Column:
     return F.map_from_arrays(idx, F.transform(idx, lambda i: F.element_at(values, i + 1)))
 
 
-def distinct_vectors(featurized: DataFrame, at_most: int, col: str = "features") -> int:
+def distinct_vectors(featurized: DataFrame, at_most: int, col: str = "features", prefix_rows: int = 100_000) -> int:
     """The number of distinct feature vectors, counted up to ``at_most``.
 
     Vectors are compared as points, through two independent hashes of the
-    dense values; the distinct step combines map-side, so only distinct
-    hashes per task are shuffled.
+    dense values.  The first ``prefix_rows`` rows are counted first: a
+    subset's distinct count is a lower bound, so when it already reaches
+    ``at_most`` the answer is exact without reading the rest.  Otherwise
+    all rows are counted; the distinct step combines map-side, so only
+    distinct hashes per task are shuffled.
     """
     dense = vector_to_array(F.col(col))
-    hashes = featurized.select(F.xxhash64(dense).alias("h1"), F.hash(dense).alias("h2")).distinct()
-    return hashes.limit(at_most).count()
+
+    def count(df: DataFrame) -> int:
+        hashes = df.select(F.xxhash64(dense).alias("h1"), F.hash(dense).alias("h2")).distinct()
+        return hashes.limit(at_most).count()
+
+    if count(featurized.limit(prefix_rows)) >= at_most:
+        return at_most
+    return count(featurized)
 
 
-def prepare_fit_input(keyworded: DataFrame, config: IndexConfig = IndexConfig(), rows: int | None = None) -> DataFrame:
-    """Products laid out for the fit and checkpointed to the shared checkpoint folder."""
-    return materialize(fit_layout(keyworded, config, rows))
+def prepare_fit_input(keyworded: DataFrame, config: IndexConfig = IndexConfig()) -> DataFrame:
+    """Keyworded products checkpointed to the shared checkpoint folder."""
+    return materialize(keyworded)
 
 
 def fit_clusters(
@@ -112,15 +132,20 @@ def fit_clusters(
 ) -> tuple[ClusterModel, DataFrame]:
     """Fit features and k-means on all products; return the model and featurized rows.
 
-    The laid-out products are checkpointed once (skipped when ``prepared``
-    says :func:`prepare_fit_input` already ran): the IDF fit, the feature
-    transform and every k-means iteration read them, and losing an
-    executor must not force the layout shuffle to run again.  Features
-    are a narrow step on top and are cached.
+    The products are checkpointed once (skipped when ``prepared`` says
+    :func:`prepare_fit_input` already ran), counted there to size the
+    layout, laid out, and hashed into term frequencies that are cached:
+    the IDF fit, the feature transform, the k-means iterations and the
+    assignment all read that one cache.  A lost cache block is rebuilt
+    from the checkpoint by the same deterministic layout shuffle.
     """
-    laid_out = keyworded if prepared else prepare_fit_input(keyworded, config)
-    features = feature_pipeline(config).fit(laid_out)
-    featurized = features.transform(laid_out).persist()
+    base = keyworded if prepared else prepare_fit_input(keyworded, config)
+    laid_out = fit_layout(base, config, None if config.fit_partitions else base.count())
+    hashing = _hashing(config)
+    tf = hashing.transform(laid_out).drop("words").persist()
+    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=config.min_doc_freq).fit(tf)
+    features = PipelineModel(stages=list(hashing.stages) + [idf])
+    featurized = idf.transform(tf)
     distinct = distinct_vectors(featurized, config.k)
     kmeans = None
     if distinct >= 2:

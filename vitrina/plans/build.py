@@ -1,9 +1,9 @@
 """Index build: from a product table to the published keyword index.
 
 Products are filtered to those with a category and deduplicated by
-(raw_title, category); keywords are extracted once, laid out for the
-k-means fit and checkpointed, since the category branch, the fit and the
-cluster branch all read them.  The category branch does not depend on clustering.  The
+(raw_title, category); keywords are extracted once and checkpointed,
+since the category branch, the k-means fit and the cluster branch all
+read them.  The category branch does not depend on clustering.  The
 three index tables are written under one root, replacing an earlier
 index unless the caller asks to keep it, and the keyword step and the
 fitted feature and k-means pipeline are saved beside them.
@@ -45,16 +45,13 @@ def keyword_model_path(root: str) -> str:
 
 
 def keyworded_products(products: DataFrame, stop_words, config: IndexConfig = IndexConfig()) -> DataFrame:
-    """Categorised, deduplicated products with keywords, laid out for the fit and checkpointed.
+    """Categorised, deduplicated products with keywords, checkpointed.
 
     The category branch, the k-means fit and the cluster branch all read
-    this one checkpoint.  The layout is sized by the number of distinct
-    products, counted on the two key columns only.
+    this one checkpoint.
     """
-    categorized = prepare.filter_categorized(products)
-    rows = categorized.select(*cl.KEY).distinct().count()
-    deduped = prepare.dedup_products(categorized)
-    return cl.prepare_fit_input(kw.extract_keywords(deduped, stop_words), config, rows=rows)
+    deduped = prepare.dedup_products(prepare.filter_categorized(products))
+    return cl.prepare_fit_input(kw.extract_keywords(deduped, stop_words), config)
 
 
 def build_index(
@@ -76,7 +73,6 @@ def build_index(
     write_index(index, root, overwrite=True)
     cl.save_models(model, model_path(root))
     kw.keyword_model(stop_words).write().overwrite().save(keyword_model_path(root))
-    featurized.unpersist()
     return _report(read_index(spark, root), rebuilt=True)
 
 
@@ -149,7 +145,6 @@ def build_summary(lines: DataFrame, stop_words, config: IndexConfig = IndexConfi
     totals = cl.assign_clusters(model, featurized).agg(
         F.count(F.lit(1)).alias("products"), F.countDistinct("cluster_id").alias("clusters")
     ).first()
-    featurized.unpersist()
     return spark.createDataFrame(
         [(int(accepted_count), int(totals.products), int(categories), int(totals.clusters))],
         "accepted bigint, products bigint, categories bigint, clusters bigint",
