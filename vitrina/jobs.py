@@ -160,8 +160,14 @@ def fallback_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phrase_categories_from_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Category of every phrase, scored against the index built from the catalog."""
-    categories = kw.category_index(_keyworded(spark, root))
+    """Category of every phrase, scored against the index built from the catalog.
+
+    Scoring reads the category table several times, so the built index is
+    checkpointed once instead of being rebuilt from the catalog each time.
+    """
+    from vitrina.session import materialize
+
+    categories = materialize(kw.category_index(_keyworded(spark, root)))
     chosen = matching.best_category(_phrases(spark, root), categories)
     return chosen.select("query_id", "category", "product_count", "fallback")
 
