@@ -49,7 +49,8 @@ def test_ids_equal_the_tokenizer_s_own_over_whole_texts(spark, tokenizer_path):
     own = Tokenizer.from_file(tokenizer_path)
     own.encode_special_tokens = True
     texts = [None, "", " \t\n", "It's A test, isn't it? 123  ok", "Éa b c\x1cd é ÀΣ Σ", "x" * 5000,
-             "😀😀 ퟿ <|endoftext|> end", "word " * 9000]
+             "😀😀 ퟿ <|endoftext|> end", "word " * 9000,
+             "İstanbul, Ünïted. e\u0301t ①② don't. 12, a.b, ..., ,", "ᄀ\u1161 Ångström ŉ ﬁne ß, SS. _x_ x's. 're"]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, piece int")
     ids, sizes = defaultdict(list), defaultdict(list)
     for r in tokenize_pieces(docs, tokenizer_path, 100, 1).orderBy("doc_id", "piece").collect():

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct words whose ids a task keeps; longer words are never kept.
-CACHED_WORDS = 200_000
-CACHED_WORD_BYTES = 64
+#: Distinct words whose ids a task keeps from one batch of texts to the next.
+CACHED_WORDS = 500_000
+BATCH_TEXTS = 500
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
@@ -24,15 +25,42 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = b"".join(i.to_bytes(4, "little") for i in ids)
-        if len(word) <= CACHED_WORD_BYTES:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def learn(self, words: set[bytes]) -> None:
+        """Have the ids of all ``words`` at hand.
+
+        The tokenizer lowers the case and parts a closing mark from the word
+        before it, so only the words' lower-case cores are encoded.
+        """
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        parts = {}
+        for word in words - self.keys():
+            marked = word[-1:] in (b".", b",") and word[-2:-1].isalnum()
+            parts[word] = (word[:-1].lower(), word[-1:]) if marked else (word.lower(), b"")
+        cores = {core for core, _ in parts.values()} | {b".", b","}
+        self.encode([core.decode() for core in cores - self.keys()])
+        for word, (core, mark) in parts.items():
+            self[word] = self[core] + self[mark] if mark else self[core]
+
+    def encode(self, words: list[str]) -> None:
+        """Encode all words of letters as one text, which is faster, and the others one by one."""
+        plain = [word for word in words if word.isalpha()]
+        ids = self.ids(" ".join(plain))
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) == len(plain):
+            packed = ids.tobytes()
+            for word, start, end in zip(plain, [0, *ends.tolist()], ends.tolist()):
+                self[word.encode()] = packed[start:end]
+        for word in words:
+            if (key := word.encode()) not in self:
+                self[key] = self.ids(word).tobytes()
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -40,7 +68,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int,
 
     For tokenizers that drop white space and never join across it, so that
     a text's ids are those of its words in turn; each distinct word is
-    encoded once per task.  Only texts with more than ``max_tokens`` ids
+    encoded about once per task.  Only texts with more than ``max_tokens`` ids
     are cut; all pieces but the last are full.  Returns ``doc_id``,
     ``piece`` (from 0), ``start`` (ids of the document before the piece),
     ``length`` and ``token_ids`` (little-endian unsigned 32-bit numbers).
@@ -51,10 +79,13 @@ def tokenize_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = WordIds(tokenizer_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                doc_ids, texts = (c.to_pylist() for c in batch.slice(at, BATCH_TEXTS).columns)
+                texts = [(text or b"").split() for text in texts]
+                ids_of.learn(set().union(*texts))
                 rows = []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
-                    ids = b"".join(map(ids_of.__getitem__, (text or b"").split())) + end
+                for doc_id, words in zip(doc_ids, texts):
+                    ids = b"".join(map(ids_of.__getitem__, words)) + end
                     rows += [
                         (doc_id, i, i * max_tokens, len(ids[k : k + width]) // 4, ids[k : k + width])
                         for i, k in enumerate(range(0, len(ids), width))
