@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitrina.llm.fingerprints import edited_fingerprints
 from vitrina.llm.packing import pack_pieces
 from vitrina.llm.sharding import assign_shards
+from vitrina.llm.similarity import similar_documents
 from vitrina.llm.tokens import tokenize_pieces
 from vitrina.llm.topk import top_k
 from vitrina.llm.toxicity import score_toxicity
@@ -79,3 +80,8 @@ def toxicity_of(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity_of(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near copies of every document."""
+    return similar_documents(table(spark, folder, "documents"))
