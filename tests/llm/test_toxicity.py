@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vitrina.llm.toxicity import score_toxicity
+from vitrina.llm.toxicity import keep_ordinary, learn_toxicity, score_toxicity
 
 
 def test_held_out_texts_and_unseen_forms_are_told_apart(spark):
@@ -22,7 +22,9 @@ def test_held_out_texts_and_unseen_forms_are_told_apart(spark):
     rows += [(5000, None, "x"), (5001, "", "x"), (5001, "", "x"), (5002, "word " * 50_000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
     table = spark.createDataFrame(labels, "doc_id long, toxic int")
-    out = {r.doc_id: r.score for r in score_toxicity(docs, table, F.col("doc_id") % 3 != 0).collect()}
+    model = learn_toxicity(docs, table, F.col("doc_id") % 3 != 0)
+    out = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    assert {r.doc_id for r in keep_ordinary(docs, model).collect()} == {i for i, s in out.items() if s < 0.5}
     held = [i for i in range(1200) if i % 3 == 0]
     assert sum((out[i] >= 0.5) == (i % 4 == 0) for i in held) >= 0.97 * len(held)
     assert len(out) == 1203 and all(0 <= s <= 1 for s in out.values()) and out[5000] == out[5001] < 0.5
@@ -31,5 +33,6 @@ def test_held_out_texts_and_unseen_forms_are_told_apart(spark):
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
-    assert score_toxicity(docs, none, F.lit(True)).count() == 1
-    assert score_toxicity(docs.limit(0), none, F.lit(True)).count() == 0
+    model = learn_toxicity(docs, none, F.lit(True))
+    assert score_toxicity(docs, model).count() == 1
+    assert score_toxicity(docs.limit(0), learn_toxicity(docs.limit(0), none, F.lit(True))).count() == 0

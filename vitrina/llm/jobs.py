@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.fingerprints import edited_fingerprints
 from vitrina.llm.packing import pack_pieces
+from vitrina.llm.repeats import strip_repeats
 from vitrina.llm.sharding import assign_shards
 from vitrina.llm.similarity import similar_documents
 from vitrina.llm.tokens import tokenize_pieces
 from vitrina.llm.topk import top_k
-from vitrina.llm.toxicity import score_toxicity
+from vitrina.llm.toxicity import learn_toxicity, score_toxicity
 from vitrina.llm.url_filters import Rule
 from vitrina.session import materialize
 
@@ -69,19 +70,26 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     return edited_fingerprints(table(spark, folder, "documents"))
 
 
-def toxicity_of(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores of all documents, learnt without the fifth of the labels that measures them."""
-    fold = F.crc32(F.col("doc_id").cast("string")) % 5
-    return score_toxicity(documents, labels, fold != 0).select(
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt without the fifth of the labels that measures it."""
+    documents, fold = table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5
+    model = learn_toxicity(documents, table(spark, folder, "labels"), fold != 0)
+    return score_toxicity(documents, model).select(
         "doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "whole", "peak"
     )
 
 
-def score_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity score of every document."""
-    return toxicity_of(table(spark, folder, "documents"), table(spark, folder, "labels"))
-
-
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies of every document."""
     return similar_documents(table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once passages of earlier documents are removed."""
+    return strip_repeats(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

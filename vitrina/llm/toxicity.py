@@ -70,6 +70,11 @@ class Gains(dict):
         span = min(PASSAGE_WORDS, len(words))
         return total[-1] / len(words), (total[span:] - total[:-span]).max() / PASSAGE_WORDS
 
+    def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The features and the score of each text."""
+        features = np.array([self.features(t.as_py()) for t in texts]).reshape(-1, 2)
+        return features, 1 / (1 + np.exp(-np.clip(design(features) @ self.model.curve, -30, 30)))
+
 
 def design(features: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(features)), features])
@@ -146,8 +151,7 @@ def measured(documents: DataFrame, model: Model, key: str) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gains = Gains(sent.value)
         for batch in batches:
-            features = np.array([gains.features(t.as_py()) for t in batch.column(1)]).reshape(-1, 2)
-            score = 1 / (1 + np.exp(-np.clip(design(features) @ gains.model.curve, -30, 30)))
+            features, score = gains.scores(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, (*features.T, score))], names=[key, "whole", "peak", "score"]
             )
@@ -156,16 +160,13 @@ def measured(documents: DataFrame, model: Model, key: str) -> DataFrame:
     return documents.select(key, "text").mapInArrow(measure, f"{key} {kind}, whole double, peak double, score double")
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
-    """``doc_id``, ``whole``, ``peak`` and ``score`` (0 to 1) of every row of ``documents``.
+def learn_toxicity(documents: DataFrame, labels: DataFrame, learn: Column) -> Model:
+    """A model from the labels (``doc_id``, ``toxic`` 0 or 1) for which ``learn``, a condition on ``doc_id``, holds.
 
-    Labels (``doc_id``, ``toxic`` 0 or 1) are learnt only where ``learn``, a
-    condition on ``doc_id``, holds, from at most ``LABELLED_PER_CLASS``
-    texts of each class; a fifth of those fit the curve.  So the model, the
-    only thing sent to all tasks, is bounded too.  Rows with a null label
-    are not learnt from.  Empty and null texts get the score of a text that
-    favours neither class.  Where labels of a class are missing, a fixed
-    curve is used.  Other columns are ignored.
+    At most ``LABELLED_PER_CLASS`` texts of each class are read; a fifth of
+    them fit the curve.  So the model, the only thing sent to all tasks, is
+    bounded too.  Rows with a null label are not learnt from.  Where labels
+    of a class are missing, a fixed curve is used.
     """
     drawn = F.xxhash64("doc_id")
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where(learn & F.col("toxic").isin(0, 1)).dropDuplicates(["doc_id"])
@@ -178,4 +179,25 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column) -> Da
     unseen = measured(labelled.where("_curve"), model, "toxic").toPandas()
     if unseen["toxic"].nunique() == 2:
         model = model._replace(curve=fit_curve(unseen[["whole", "peak"]].to_numpy(), unseen["toxic"].to_numpy(float)))
+    return model
+
+
+def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
+    """``doc_id``, ``whole``, ``peak`` and ``score`` (0 to 1) of every row of ``documents``.
+
+    Empty and null texts get the score of a text that favours neither
+    class.  Other columns are ignored.
+    """
     return measured(documents, model, "doc_id")
+
+
+def keep_ordinary(documents: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``documents``, in all their columns, whose ``text`` scores below 0.5."""
+    sent, at = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = Gains(sent.value)
+        for batch in batches:
+            yield batch.filter(pa.array(gains.scores(batch.column(at))[1] < 0.5))
+
+    return documents.mapInArrow(keep, documents.schema)
