@@ -43,3 +43,8 @@ def test_maximal_repeats_have_all_occurrences():
     found = {(n, tuple(sorted(p))) for n, p in maximal_repeats([b"x" + a + b, b"y" + a + b"z", b"w" + a + b + b"q"])}
     assert found == {(60, ((0, 1), (1, 1), (2, 1))), (130, ((0, 1), (2, 1))), } | {f for f in found if f[0] == 70}
     assert all(n != 59 for n, _ in found)
+
+
+def test_rows_without_an_id_stay_whole(spark):
+    table = spark.createDataFrame([(None, "b" * 60), (1, "b" * 60), (2, "b" * 60)], "doc_id long, text string")
+    assert {(r.doc_id, len(r.kept)) for r in strip_repeats(table).collect()} == {(None, 60), (1, 60), (2, 0)}

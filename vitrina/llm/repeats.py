@@ -56,16 +56,35 @@ def stretches(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(keys))
 
 
-def repeated_suffixes(buffer: bytes, starts: np.ndarray) -> np.ndarray:
-    """Those of ``starts`` from which the next ``LENGTH`` bytes also start elsewhere among them."""
+def repeated_suffixes(buffer: bytes, starts: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Those of ``starts`` where a maximal repeat may begin.
+
+    The next ``LENGTH`` bytes must start elsewhere too, and not always after
+    the same byte.  ``before`` has the byte before each start, or a number
+    of its own where a text begins.
+    """
     if len(starts) < 2:
         return starts[:0]
     words = np.ndarray(len(buffer) - 7, "<u8", buffer, strides=(1,))
     digest = np.zeros(len(starts), np.uint64)
     for at in (*range(0, LENGTH - 7, 8), LENGTH - 8):
         digest = mixed(digest + words[starts + at] * MIX)
-    _, inverse, counts = np.unique(digest, return_inverse=True, return_counts=True)
-    return starts[counts[inverse] > 1]
+    order = np.argsort(digest)
+    digest, before = digest[order], before[order]
+    heads = np.flatnonzero(np.concatenate([[True], digest[1:] != digest[:-1]]))
+    diverse = np.minimum.reduceat(before, heads) < np.maximum.reduceat(before, heads)
+    return starts[order[np.repeat(diverse, np.diff(np.append(heads, len(order))))]]
+
+
+def merged(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """(document, start, stop) in order, with spans of one document that touch made one."""
+    result: list[tuple[int, int, int]] = []
+    for doc_id, start, stop in sorted(spans):
+        if result and result[-1][0] == doc_id and start <= result[-1][2]:
+            result[-1] = (doc_id, result[-1][1], max(stop, result[-1][2]))
+        else:
+            result.append((doc_id, start, stop))
+    return result
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -94,9 +113,10 @@ def maximal_repeats(texts: list[bytes]) -> Iterator[tuple[int, list[tuple[int, i
     ends = np.cumsum([len(t) for t in texts])
     own = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     starts = np.flatnonzero(ends[own] - np.arange(len(own)) >= LENGTH)
-    starts = repeated_suffixes(buffer, starts)
-    suffixes = sorted((buffer[s : ends[own[s]]], s) for s in starts.tolist())
     begins = ends - [len(t) for t in texts]
+    before = np.where(starts > begins[own[starts]], np.frombuffer(buffer, np.uint8)[starts - 1], -1 - starts)
+    starts = repeated_suffixes(buffer, starts, before)
+    suffixes = sorted((buffer[s : ends[own[s]]], s) for s in starts.tolist())
     shared = [common_prefix(a[0], b[0]) for a, b in zip(suffixes, suffixes[1:])]
     stack: list[tuple[int, int]] = []
     for i, length in enumerate([*shared, 0]):
@@ -123,7 +143,7 @@ def keys_by_document(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 raw = text.as_py()
-                if doc_id.as_py() is None or len(raw) < LENGTH or (digest := sha256(raw).digest()) in seen:
+                if len(raw) < LENGTH or (digest := sha256(raw).digest()) in seen:
                     continue
                 seen.add(digest)
                 keys = np.unique(window_keys(np.frombuffer(raw, np.uint8))).view(np.int64)
@@ -162,7 +182,7 @@ def repeated_spans(found: DataFrame) -> DataFrame:
         kept: list[tuple[int, int, int, bytes]] = []
 
         def spans(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-            columns = list(zip(*rows)) or [[], [], []]
+            columns = list(zip(*merged(rows))) or [[], [], []]
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "stop"])
 
         for batch in batches:
@@ -193,7 +213,8 @@ def strip_repeats(documents: DataFrame) -> DataFrame:
     empty; texts shorter than ``LENGTH`` bytes and rows without a
     ``doc_id`` stay whole.  Other columns are ignored.
     """
-    texts = binary(documents)
+    # Both joins below ask for the same rows, so Spark shuffles the texts once.
+    texts = binary(documents.where("doc_id is not null"))
     hashed = texts.select("doc_id", F.unhex(F.md5("text")).alias("_text"))
     owners = hashed.groupBy("_text").agg(F.min("doc_id").alias("_owner"), F.count("*").alias("_copies")).where("_copies > 1")
     copies = hashed.join(owners, "_text").where("doc_id > _owner").select("doc_id")
@@ -210,21 +231,19 @@ def strip_repeats(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-                merged: list[list[int]] = []
-                for start, stop in sorted((f["start"], min(f["stop"], len(text))) for f in found or () if len(text) >= LENGTH):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], stop)
-                    else:
-                        merged.append([start, stop])
-                edges = [0, *(x for span in merged for x in span), len(text)]
+                found = found if found and len(text) >= LENGTH else []
+                spans = [s[1:] for s in merged([(0, f["start"], min(f["stop"], len(text))) for f in found])]
+                edges = [0, *(x for span in spans for x in span), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc_id, kept, len(text), [{"start": a, "stop": b} for a, b in merged]))
+                rows.append((doc_id, kept, len(text), [{"start": a, "stop": b} for a, b in spans]))
             span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, (pa.int64(), pa.binary(), pa.int64(), span))],
                 names=["doc_id", "kept", "n_bytes", "spans"],
             )
 
-    return texts.join(found.union(whole), "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
+    unnamed = binary(documents.where("doc_id is null")).withColumn("found", F.lit(None).cast(found.schema["found"].dataType))
+    judged = texts.join(found.union(whole), "doc_id", "left").select("doc_id", "text", "found")
+    return judged.union(unnamed).mapInArrow(
         strip, "doc_id long, kept binary, n_bytes long, spans array<struct<start: long, stop: long>>"
     )

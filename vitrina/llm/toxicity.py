@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from vitrina.session import materialize
 
 #: Most labelled texts of each class to learn from, drawn by a hash of their id.
-LABELLED_PER_CLASS = 10_000
+LABELLED_PER_CLASS = 5_000
 #: Labelled texts in which a word must occur for an entry of its own beside its stem's.
 LEAST_TEXTS = 3
 STEM_LETTERS = 4
