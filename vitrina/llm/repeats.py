@@ -16,6 +16,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,25 +180,27 @@ def repeated_spans(found: DataFrame) -> DataFrame:
     first = F.min("doc_id").over(Window.partitionBy("key", "bytes"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[int, int, int, bytes]] = []
-
-        def spans(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-            columns = list(zip(*merged(rows))) or [[], [], []]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "stop"])
-
+        names, kept = ["doc_id", "start", "stop"], []
         for batch in batches:
-            later = []
-            for doc_id, key, start, piece, owner in zip(*(c.to_pylist() for c in batch.columns)):
-                if doc_id > owner:
-                    later.append((doc_id, start, start + len(piece)))
-                else:
-                    kept.append((key, doc_id, start, piece))
-            yield spans(later)
-        rows = []
-        for length, places in maximal_repeats([k[3] for k in kept]):
-            owner = min(kept[i][1] for i, _ in places)
-            rows += [(kept[i][1], kept[i][2] + at, kept[i][2] + at + length) for i, at in places if kept[i][1] > owner]
-        yield spans(rows)
+            later = pc.greater(batch["doc_id"], batch["_first"])
+            whole = batch.filter(later)
+            stop = pc.add(whole["start"], pc.binary_length(whole["bytes"]).cast(pa.int64()))
+            yield pa.RecordBatch.from_arrays([whole["doc_id"], whole["start"], stop], names=names)
+            kept.append(batch.filter(pc.invert(later)))
+        if not kept:
+            return
+        # Rows come sorted by key.  A key with one stretch left has nothing to be compared with.
+        table = pa.Table.from_batches(kept)
+        key = table["key"].to_numpy()
+        same = np.concatenate([[False], key[1:] == key[:-1], [False]])[: len(key) + 1]
+        table = table.filter(pa.array(same[:-1] | same[1:]))
+        doc_ids, starts, pieces = (table[c].to_pylist() for c in ("doc_id", "start", "bytes"))
+        spans = []
+        for length, places in maximal_repeats(pieces):
+            owner = min(doc_ids[i] for i, _ in places)
+            spans += [(doc_ids[i], starts[i] + at, starts[i] + at + length) for i, at in places if doc_ids[i] > owner]
+        columns = list(zip(*merged(spans))) or [[], [], []]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
     dealt = found.repartition("key").withColumn("_first", first).select("doc_id", "key", "start", "bytes", "_first")
     return dealt.mapInArrow(scan, "doc_id long, start long, stop long")
