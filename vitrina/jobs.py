@@ -9,6 +9,8 @@ session's checkpoint directory.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from vitrina.operators import recommend as rec
 from vitrina.sources.index_store import read_index
 from vitrina.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _products(spark: SparkSession, root: str) -> DataFrame:
     return prepare.products(read_table(spark, root, "catalog"))
@@ -238,14 +242,9 @@ def phrase_routing_by_category(spark: SparkSession, root: str) -> DataFrame:
 def recommend_seo(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Category, cluster, keywords and SEO texts for every distinct phrase.
 
-    With ``out`` the recommendations are written there as Parquet and the
-    written table is returned.
+    The table is written to ``out``, or to a new scratch folder, and read back.
     """
-    result = rec.recommendation_columns(_texts(spark, root))
-    if out is None:
-        return result
-    result.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _stored(rec.recommendation_columns(_texts(spark, root)), "recommendations", out)
 
 
 def recommend_category_only(spark: SparkSession, root: str) -> DataFrame:
@@ -278,14 +277,22 @@ def ingest_records(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_records(_lines(spark, root))
 
 
-def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The nine-column product table of the dump (not written)."""
-    return ingest_records(spark, root).drop("shard", "line_no")
+def ingest_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The nine-column product table of the dump, replacing an earlier one at ``out``.
+
+    The counts of lines read and accepted are logged.
+    """
+    from vitrina.plans.build import ingest_catalog as build
 
+    products, counts = build(_lines(spark, root), _out(spark, "products", out))
+    log.info("read %(lines)d lines, accepted %(accepted)d", counts)
+    texts = ["category", "raw_title", "description", "brand", "colors"]
+    return products.fillna("", texts)
 
-def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected dump line with the reason."""
-    return ingest.quarantine(_lines(spark, root))
+
+def quarantine_rejected_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every rejected dump line with the reason, as a quarantine table."""
+    return _stored(ingest.quarantine(_lines(spark, root)), "quarantine", out)
 
 
 def rejections_by_reason(spark: SparkSession, root: str) -> DataFrame:
@@ -371,13 +378,13 @@ def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def fit_product_clusters(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """k-means cluster of every product; the fitted model is saved."""
+def fit_product_clusters(spark: SparkSession, root: str, model_path: str | None = None, out: str | None = None) -> DataFrame:
+    """k-means cluster of every product; the table and the fitted model are saved."""
     from vitrina.session import scratch_path
 
     model, clustered = _clustered(spark, root)
     cl.save_models(model, model_path or scratch_path(spark, "cluster-model"))
-    return cl.clustered_products(clustered)
+    return _stored(cl.clustered_products(clustered), "clustered-products", out)
 
 
 def publish_clustered_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -417,10 +424,10 @@ def keyword_counts_by_cluster(spark: SparkSession, root: str) -> DataFrame:
     return counts.select(F.col("cluster_id").cast("int"), "word", "count")
 
 
-def cluster_top_keywords(spark: SparkSession, root: str) -> DataFrame:
-    """Ten most frequent keywords of each cluster."""
+def cluster_top_keywords(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ten most frequent keywords of each cluster, as the cluster keyword table."""
     _, clustered = _clustered(spark, root)
-    return kw.cluster_keywords(clustered)
+    return _stored(kw.cluster_keywords(clustered), "cluster-words", out)
 
 
 # ------------------------------------------------------- end-to-end plans
@@ -432,11 +439,19 @@ def _out(spark: SparkSession, name: str, out: str | None) -> str:
     return out or scratch_path(spark, name)
 
 
+def _stored(df: DataFrame, name: str, out: str | None) -> DataFrame:
+    """``df`` as written to ``out`` or to a new scratch folder."""
+    path = _out(df.sparkSession, name, out)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_catalog_index(spark: SparkSession, root: str, out: str | None = None, keep: bool = False) -> DataFrame:
     """Full index build from the catalog; returns the published category table."""
     from vitrina.plans.build import build_index
 
     report = build_index(read_table(spark, root, "catalog"), read_table(spark, root, "stop_words"), _out(spark, "index", out), overwrite=not keep)
+    log.info("%d products, %d categories, %d clusters", report.products, report.categories, report.clusters)
     return report.index.categories
 
 

@@ -95,6 +95,8 @@ def decode_records(lines: DataFrame, col: str = "line", observation: Observation
     inside every expression that needs them.  ``observation``, when
     given, receives the ``lines`` and ``accepted`` counts of the run.
     """
+    # In nested values, too, a repeated key keeps its last value.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col(col)
     checked = lines.select("*", _one_json_value(line).alias("_valid"))
     is_object = F.col("_valid") & line.rlike("^[ \\t\\n\\r]*\\{")
@@ -148,9 +150,18 @@ ALIASES = {
 }
 
 
+#: A cast alone would also read "12d" and "0x1p3", which are numbers in Java source only.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$|^NaN$"
+
+
+def _numeric_text(v: Column, t: Column) -> Column:
+    text = F.when(t == "STRING", jv.as_string(v))
+    return F.when(text.rlike(NUMBER), text)
+
+
 def _integer(v: Column, t: Column) -> Column:
     """A whole number from a number or numeric string; NULL otherwise."""
-    text = F.when(t == "STRING", jv.as_string(v))
+    text = _numeric_text(v, t)
     from_text = F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
     from_number = F.when(jv.is_number(v, t), F.coalesce(F.try_variant_get(v, "$", "bigint"), jv.as_double(v).try_cast("long")))
     return F.coalesce(from_number, from_text)
@@ -158,8 +169,7 @@ def _integer(v: Column, t: Column) -> Column:
 
 def _real(v: Column, t: Column) -> Column:
     """A double from a number or numeric string; NaN stays NaN; NULL otherwise."""
-    text = F.when(t == "STRING", jv.as_string(v))
-    return F.coalesce(F.when(jv.is_number(v, t), jv.as_double(v)), text.try_cast("double"))
+    return F.coalesce(F.when(jv.is_number(v, t), jv.as_double(v)), _numeric_text(v, t).try_cast("double"))
 
 
 def resolve_aliases(decoded: DataFrame) -> DataFrame:

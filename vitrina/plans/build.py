@@ -21,7 +21,7 @@ from vitrina.operators import clustering as cl
 from vitrina.operators import ingest
 from vitrina.operators import keywords as kw
 from vitrina.operators import prepare
-from vitrina.sources.index_store import Index, index_exists, read_index, write_index
+from vitrina.sources.index_store import Index, category_table_exists, index_complete, read_index, set_complete, write_index
 from vitrina.sources.tsv import write_products_tsv
 
 
@@ -63,7 +63,7 @@ def build_index(
 ) -> BuildReport:
     """Build and publish the index under ``root``; keep an existing one if ``overwrite`` is False."""
     spark = products.sparkSession
-    if not overwrite and index_exists(spark, root):
+    if not overwrite and index_complete(spark, root):
         return _report(read_index(spark, root), rebuilt=False)
     keyworded = keyworded_products(products, stop_words, config)
     categories = kw.category_index(keyworded, config)
@@ -88,13 +88,14 @@ def build_category_index(
 ) -> DataFrame:
     """The category table alone; written under ``root`` when given (kept if asked)."""
     spark = products.sparkSession
-    if root is not None and not overwrite and index_exists(spark, root):
+    if root is not None and not overwrite and category_table_exists(spark, root):
         return read_index(spark, root).categories
     deduped = prepare.dedup_products(prepare.filter_categorized(products))
     categories = kw.category_index(kw.extract_keywords(deduped, stop_words), config)
     if root is None:
         return categories
     path = f"{root.rstrip('/')}/category_words.parquet"
+    set_complete(spark, root, False)  # the other tables belong to an earlier build
     categories.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

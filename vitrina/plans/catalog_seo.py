@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from vitrina.config import IndexConfig, RecommendConfig
 from vitrina.operators.recommend import recommend
 from vitrina.plans.build import BuildReport, build_index, ingest_products
+from vitrina.sources.index_store import index_complete
 
 
 def _path(root: str, name: str) -> str:
@@ -60,8 +61,11 @@ def run_catalog_seo(
 
     Rejected lines are skipped; ``limit`` keeps the first accepted lines in
     file order.  With ``keep_index`` an index already under ``root`` is
-    used as it is instead of being rebuilt.
+    used as it is, and the lines are not read.
     """
+    if keep_index and index_complete(lines.sparkSession, root):
+        report = build_index(lines, stop_words, root, index_config, overwrite=False)
+        return report, recommend_into(phrases, report, root, config)
     products = ingest_products(lines, _path(root, "products"), limit=limit)
     report = build_index(products, stop_words, root, index_config, overwrite=not keep_index)
     return report, recommend_into(phrases, report, root, config)

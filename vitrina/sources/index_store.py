@@ -5,6 +5,10 @@ Writing replaces an earlier index, or leaves an existing one untouched
 when asked to keep it.  Reading tolerates a missing product table (no
 clusters) and a missing cluster table (no cluster keywords), but not a
 missing category table.
+
+``index_status`` says whether a full index is complete.  It is reset before
+the first table is written and set after the last, so an index that was
+only partly written is never taken for one to keep.
 """
 
 from __future__ import annotations
@@ -13,7 +17,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from vitrina.schemas import CATEGORY_KEYWORDS, CLUSTER_KEYWORDS, CLUSTERED_PRODUCTS
 from vitrina.tables import table_path
@@ -21,6 +24,7 @@ from vitrina.tables import table_path
 CATEGORY_TABLE = "category_words"
 CLUSTER_TABLE = "cluster_words"
 PRODUCT_TABLE = "sku_clusters"
+STATUS_TABLE = "index_status"
 INDEX_TABLES = (CATEGORY_TABLE, CLUSTER_TABLE, PRODUCT_TABLE)
 SCHEMAS = {CATEGORY_TABLE: CATEGORY_KEYWORDS, CLUSTER_TABLE: CLUSTER_KEYWORDS, PRODUCT_TABLE: CLUSTERED_PRODUCTS}
 
@@ -48,9 +52,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def index_exists(spark: SparkSession, root: str) -> bool:
-    """Whether the root already holds a category table."""
-    return _exists(spark, table_path(root, CATEGORY_TABLE))
+def category_table_exists(spark: SparkSession, root: str) -> bool:
+    """Whether the root holds a completely written category table."""
+    return _exists(spark, f"{table_path(root, CATEGORY_TABLE)}/_SUCCESS")
+
+
+def index_complete(spark: SparkSession, root: str) -> bool:
+    """Whether the root holds all three tables of one finished build."""
+    path = table_path(root, STATUS_TABLE)
+    return _exists(spark, f"{path}/_SUCCESS") and spark.read.parquet(path).first()["complete"]
+
+
+def set_complete(spark: SparkSession, root: str, complete: bool) -> None:
+    status = spark.createDataFrame([(complete,)], "complete boolean").coalesce(1)
+    status.write.mode("overwrite").parquet(table_path(root, STATUS_TABLE))
 
 
 def write_index(index: Index, root: str, overwrite: bool = True) -> bool:
@@ -60,20 +75,19 @@ def write_index(index: Index, root: str, overwrite: bool = True) -> bool:
     nothing is written.  Returns whether the tables were written.
     """
     spark = index.categories.sparkSession
-    if not overwrite and index_exists(spark, root):
+    if not overwrite and index_complete(spark, root):
         return False
+    set_complete(spark, root, False)
     for name, df in index.tables().items():
         df.write.mode("overwrite").parquet(table_path(root, name))
+    set_complete(spark, root, True)
     return True
 
 
 def _read_or_empty(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, bool]:
     path = table_path(root, name)
     if _exists(spark, path):
-        try:
-            return spark.read.parquet(path), True
-        except AnalysisException:
-            pass
+        return spark.read.parquet(path), True
     return spark.createDataFrame([], SCHEMAS[name]), False
 
 

@@ -15,7 +15,10 @@ from pyspark.sql.types import StructType
 
 from vitrina.schemas import PRODUCT_COLUMNS, PRODUCTS
 
-_OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_OPTIONS = {
+    "sep": "\t", "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_tsv(df: DataFrame, path: str, append: bool = False) -> None:

@@ -1,10 +1,9 @@
 """Recommendation for search phrases as they arrive.
 
 Phrases are read as a stream of Parquet files with ``query_id, query,
-asked_at``.  Resent copies of a query_id are dropped by a deduplication
-whose state is bounded by an event-time watermark; the allowed lateness
-covers phrases typed up to 72 hours before rows already seen, so late
-phrases are still answered.  The tables derived from the products (title
+asked_at``.  Every phrase is answered once, however late it arrives: the
+stream remembers all the ids it has answered, in a state store on disk, and
+drops resent copies.  The tables derived from the products (title
 token 4-grams, dominant clusters) are checkpointed once when the stream
 starts.  Each micro-batch is recommended against the fixed published
 index and written to its own batch folder in overwrite mode: a batch
@@ -30,15 +29,15 @@ PHRASES = StructType(
         StructField("asked_at", TimestampType()),
     ]
 )
-LATENESS = "73 hours"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def unique_phrases(spark: SparkSession, source: str, lateness: str = LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
+def unique_phrases(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(PHRASES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    phrases = reader.parquet(source)
-    return phrases.withWatermark("asked_at", lateness).dropDuplicatesWithinWatermark(["query_id"])
+    return reader.parquet(source).dropDuplicates(["query_id"])
 
 
 def start_recommend_stream(
@@ -66,7 +65,12 @@ def start_recommend_stream(
     phrases = unique_phrases(spark, source, max_files_per_trigger=max_files_per_trigger)
     writer = phrases.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    earlier = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()  # keeps the settings it starts with
+    finally:
+        spark.conf.set(STATE_STORE, earlier)
 
 
 def read_recommendations(spark: SparkSession, out: str) -> DataFrame:
