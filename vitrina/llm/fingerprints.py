@@ -1,12 +1,14 @@
 """Document fingerprints by consistent weighted sampling.
 
 A document is a bag of five-word shingles, each weighted by how often it
-occurs.  For each of ``SAMPLES`` samples every weighted shingle draws two
-gamma variables and a uniform one from its hash, and the shingle with the
-smallest resulting value is kept together with its quantised weight.  Two
-documents keep the same sample with a probability equal to the generalised
-Jaccard similarity of their bags: the sum of the smaller weights divided by
-the sum of the larger ones.
+occurs.  In each of ``ROUNDS`` rounds every weighted shingle draws two gamma
+variables and a uniform one from its hash and falls into one of ``BINS``
+bins; a bin keeps the shingle with the smallest resulting value, together
+with its quantised weight.  Two documents keep the same sample with a
+probability equal to the generalised Jaccard similarity of their bags: the
+sum of the smaller weights divided by the sum of the larger ones.  With
+bins, a fingerprint of ``ROUNDS * BINS`` samples takes only ``ROUNDS`` draws
+a shingle.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 from vitrina.session import materialize
 
 SHINGLE_WORDS = 5
-SAMPLES = 32
+ROUNDS = 4
+BINS = 8
+SAMPLES = ROUNDS * BINS
 ROWS_PER_BLOCK = 500
 LOW = 0x7FFFFFFF
 
@@ -62,9 +66,10 @@ def sample(term: Column, weight: Column, number: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of equal samples of two fingerprints."""
-    equal = F.filter(F.zip_with(one, other, lambda x, y: x == y), lambda same: same)
-    return F.size(equal) / F.lit(float(SAMPLES))
+    """Share of equal samples among the bins that hold one in either fingerprint; 1 if none does."""
+    pairs = F.filter(F.arrays_zip(one.alias("x"), other.alias("y")), lambda p: (p["x"] != 0) | (p["y"] != 0))
+    equal = F.filter(pairs, lambda p: p["x"] == p["y"])
+    return F.when(F.size(pairs) == 0, 1.0).otherwise(F.size(equal) / F.size(pairs))
 
 
 def with_next(documents: DataFrame) -> DataFrame:
@@ -114,16 +119,23 @@ def fingerprints(texts: DataFrame, keys: list[str], variants: list[str]) -> Data
     weighted = weighted.where("weight > 0 or term is null").select(
         *keys, "term", "weight", *((F.col("_weights")[i] == F.col("weight")).alias(f"_in{i}") for i in range(len(variants)))
     )
-    # A row for each sample keeps the generated code small enough for the JVM to compile.
-    drawn = weighted.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1)))).withColumn(
-        "_value", sample(F.col("term"), F.col("weight"), F.col("_k"))
+    # A row for each round keeps the generated code small enough for the JVM to compile.
+    turns = weighted.withColumn("_round", F.explode(F.sequence(F.lit(0), F.lit(ROUNDS - 1))))
+    own_bin = F.pmod(F.xxhash64("term", "_round", F.lit(2)), F.lit(BINS)).cast("int")
+    drawn = turns.withColumns(
+        {"_k": F.col("_round") * BINS + own_bin, "_value": sample(F.col("term"), F.col("weight"), F.col("_round"))}
     )
     least = drawn.groupBy(*keys, "_k").agg(
         *(F.min(F.when(F.col(f"_in{i}"), F.col("_value"))).alias(v) for i, v in enumerate(variants))
     )
     low = [F.coalesce(F.col(v).bitwiseAND(F.lit(LOW)), F.lit(0)).cast("int").alias(v) for v in variants]
-    samples = least.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_k", *low))).alias("_all"))
-    return samples.select(*keys, *(F.col("_all")[v].alias(v) for v in variants))
+    samples = least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_k", F.struct(*low)))).alias("_all"))
+    slots = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
+
+    def filled(name: str) -> Column:
+        return F.transform(slots, lambda k: F.coalesce(F.try_element_at("_all", k)[name], F.lit(0)))
+
+    return samples.select(*keys, *(filled(v).alias(v) for v in variants))
 
 
 def hexadecimal(samples: Column) -> Column:
