@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.fingerprints import edited_fingerprints
 from vitrina.llm.packing import pack_pieces
+from vitrina.llm.pieces import encode, piece_table
 from vitrina.llm.repeats import strip_repeats
 from vitrina.llm.sharding import assign_shards
 from vitrina.llm.similarity import similar_documents
@@ -93,3 +94,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document."""
+    pieces = piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encode(table(spark, folder, "documents"), pieces)
