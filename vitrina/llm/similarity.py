@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.components import connected_components
@@ -126,8 +126,9 @@ def sketched(documents: DataFrame) -> DataFrame:
 def candidate_groups(sketches: DataFrame) -> DataFrame:
     """``node`` and ``group`` of the sets that share a key with another."""
     keyed = sketches.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("_last")).where("a < _last")
-    edges = keyed.join(shared.drop("_last"), "key").where("a < node").select("a", F.col("node").alias("b"))
+    # A window shuffles the keys once; a grouping joined back would do so twice.
+    least = F.min("node").over(Window.partitionBy("key"))
+    edges = keyed.withColumn("a", least).where("a < node").select("a", F.col("node").alias("b"))
     return connected_components(edges).withColumnRenamed("component", "group")
 
 
