@@ -31,20 +31,9 @@ PERCENT = 80
 CHUNK = 512
 COLUMNS = 4_096
 SHINGLE_WORDS = 5
-CACHED_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hashes by word, computed once for each word in a task."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """A permutation of the 64-bit numbers after which every bit depends on all others."""
     x = (x ^ (x >> np.uint64(32))) * MIX
@@ -52,17 +41,30 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_set(text: bytes | None, hashes: WordHashes) -> np.ndarray:
-    """Sorted hashes of the distinct five-word shingles, or of all words together if there are fewer."""
-    words = (text or b"").lower().split()
-    if not words:
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word in turn: the sum of what each letter gives at its place in the word."""
+    letters = np.frombuffer(text, np.uint8)
+    space = (letters == 32) | ((letters >= 9) & (letters <= 13))
+    at = np.flatnonzero(~space)
+    first = np.ones(len(at), bool)
+    first[1:] = np.diff(at) > 1
+    starts = np.flatnonzero(first)
+    if not len(starts):
         return np.zeros(0, np.uint64)
-    found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    place = np.arange(len(at)) - np.repeat(starts, np.diff(np.append(starts, len(at))))
+    return np.add.reduceat(mixed((place * 256 + letters[at] + 1).astype(np.uint64) * MIX), starts)
+
+
+def shingle_set(text: bytes | None) -> np.ndarray:
+    """Sorted hashes of the distinct five-word shingles, or of all words together if there are fewer."""
+    found = word_hashes((text or b"").lower())
+    if not len(found):
+        return found
     width = min(SHINGLE_WORDS, len(found))
     shingles = np.full(len(found) - width + 1, width, np.uint64)
     for i in range(width):
-        shingles = mixed(shingles + found[i : len(found) - width + 1 + i])
-    return np.unique(shingles)
+        shingles = shingles * MIX + found[i : len(found) - width + 1 + i]
+    return np.unique(mixed(shingles))
 
 
 def sketch_keys(shingles: np.ndarray) -> np.ndarray:
@@ -107,11 +109,11 @@ def sketched(documents: DataFrame) -> DataFrame:
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), set()
+        seen = set()
         for batch in batches:
             sizes, nodes, keys = [], [], []
             for text in batch.column(1):
-                shingles = shingle_set(text.as_py(), hashes)
+                shingles = shingle_set(text.as_py())
                 node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
                 keys.append(None if node is None or node in seen else sketch_keys(shingles).view(np.int64))
                 seen.add(node)
@@ -175,9 +177,8 @@ def exact_links(documents: DataFrame, groups: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.col("text").cast("binary")).join(groups.join(chunks, "group"), "doc_id")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = pa.array([shingle_set(t.as_py(), hashes).tobytes() for t in batch.column(3)], pa.binary())
+            sets = pa.array([shingle_set(t.as_py()).tobytes() for t in batch.column(3)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], sets], names=["node", "group", "_chunks", "shingles"])
 
     sets = texts.select("node", "group", "_chunks", "text").mapInArrow(gather, "node long, group long, _chunks int, shingles binary")
