@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct words whose ids a task keeps from one batch of texts to the next.
-CACHED_WORDS = 500_000
+#: Distinct words whose ids a Python worker keeps from one batch of texts, or task, to the next.
+CACHED_WORDS = 1_000_000
 BATCH_TEXTS = 500
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -30,7 +31,7 @@ class WordIds(dict):
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: set[bytes]) -> None:
         """Have the ids of all ``words`` at hand.
@@ -63,12 +64,18 @@ class WordIds(dict):
                 self[key] = self.ids(word).tobytes()
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_path: str) -> WordIds:
+    """The ids that this Python worker knows; Spark gives a worker one task after another."""
+    return WordIds(tokenizer_path)
+
+
 def tokenize_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
     """Pieces of at most ``max_tokens`` token ids of each row's whole text, then ``end_id``.
 
     For tokenizers that drop white space and never join across it, so that
     a text's ids are those of its words in turn; each distinct word is
-    encoded about once per task.  Only texts with more than ``max_tokens`` ids
+    encoded about once per Python worker.  Only texts with more than ``max_tokens`` ids
     are cut; all pieces but the last are full.  Returns ``doc_id``,
     ``piece`` (from 0), ``start`` (ids of the document before the piece),
     ``length`` and ``token_ids`` (little-endian unsigned 32-bit numbers).
@@ -77,7 +84,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int,
     end, width = end_id.to_bytes(4, "little"), 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds(tokenizer_path)
+        ids_of = word_ids(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 doc_ids, texts = (c.to_pylist() for c in batch.slice(at, BATCH_TEXTS).columns)
