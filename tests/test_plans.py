@@ -34,3 +34,8 @@ def test_plan_has_no_pairing_or_python(spark, sf001, name):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = jobs.dominant_cluster(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<category:string,cluster_id:int>" in plan
+
+
+def test_category_index_reads_the_catalog_once(spark, sf001):
+    plan = jobs.category_index(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

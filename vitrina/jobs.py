@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrina.config import IndexConfig
 from vitrina.operators import keywords as kw
 from vitrina.operators import clustering as cl
-from vitrina.operators import ingest, matching, prepare
+from vitrina.operators import category_names, ingest, matching, prepare
 from vitrina.operators import recommend as rec
 from vitrina.sources.index_store import read_index
 from vitrina.tables import read_table
@@ -148,6 +148,16 @@ def category_stems(spark: SparkSession, root: str) -> DataFrame:
     return matching.category_stems(read_index(spark, root).categories)
 
 
+def category_keyword_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of published categories that share top keywords, with how many."""
+    return category_names.keyword_overlap(read_index(spark, root).categories)
+
+
+def category_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of one category name in the dump, each with the spelling to keep."""
+    return category_names.name_variants(ingest_records(spark, root).select("category"))
+
+
 def score_categories(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the categories sharing a stem with each phrase."""
     return matching.score_categories(_phrases(spark, root), read_index(spark, root).categories)

@@ -143,13 +143,21 @@ def category_product_counts(products: DataFrame) -> DataFrame:
 def category_index(keyworded: DataFrame, config: IndexConfig = IndexConfig()) -> DataFrame:
     """The published category table; categories without a kept word are absent.
 
-    Both sides are aggregated by category, so they arrive partitioned on
-    the join key and the inner join adds no shuffle.
+    Each product adds one NULL word to its keywords, so the count of NULL is
+    the category's product count and one pass over the products gives both.
     """
-    top = category_top_keywords(keyworded, config)
-    counts = category_product_counts(keyworded)
-    return top.join(counts, "category", "inner").select(
-        "category", "top_keywords", "total_keyword_count", "product_count"
+    kept = F.filter("keywords", lambda w: F.length(w) >= config.min_word_len)
+    words = keyworded.select("category", F.explode(F.concat(F.array(F.lit(None).cast("string")), kept)).alias("word"))
+    is_word = F.col("word").isNotNull()
+    order = Window.partitionBy("category").orderBy(is_word, F.desc("count"), F.asc("word"))
+    ranked = keyword_counts(words, "category").withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= config.top_n + 1)
+    grouped = ranked.groupBy("category").agg(
+        F.array_sort(F.collect_list(F.when(is_word, F.struct("_rank", "word")))).alias("_ranked"),
+        F.sum(F.when(is_word, F.col("count"))).alias("total_keyword_count"),
+        F.max(F.when(~is_word, F.col("count"))).alias("product_count"),
+    )
+    return grouped.filter(F.size("_ranked") > 0).select(
+        "category", F.col("_ranked.word").alias("top_keywords"), "total_keyword_count", "product_count"
     )
 
 
