@@ -97,29 +97,21 @@ def vector_as_map(col: str, keys_from: str | None = None) -> F.Column:
     """
     values = vector_to_array(F.col(col))
     keys_of = vector_to_array(F.col(keys_from)) if keys_from else values
-    idx = F.filter(F.sequence(F.lit(0), F.size(values) - 1), lambda i: F.element_at(keys_of, i + 1) != 0)
-    return F.map_from_arrays(idx, F.transform(idx, lambda i: F.element_at(values, i + 1)))
+    pairs = F.zip_with(values, keys_of, lambda v, k: F.struct(v.alias("value"), (k != 0).alias("held")))
+    placed = F.transform(pairs, lambda p, i: F.struct(i.alias("bucket"), p["value"].alias("value"), p["held"].alias("held")))
+    held = F.filter(placed, lambda p: p["held"])
+    return F.map_from_entries(F.transform(held, lambda p: F.struct(p["bucket"], p["value"])))
 
 
-def distinct_vectors(featurized: DataFrame, at_most: int, col: str = "features", prefix_rows: int = 100_000) -> int:
+def distinct_vectors(featurized: DataFrame, at_most: int, col: str = "features") -> int:
     """The number of distinct feature vectors, counted up to ``at_most``.
 
     Vectors are compared as points, through two independent hashes of the
-    dense values.  The first ``prefix_rows`` rows are counted first: a
-    subset's distinct count is a lower bound, so when it already reaches
-    ``at_most`` the answer is exact without reading the rest.  Otherwise
-    all rows are counted; the distinct step combines map-side, so only
-    distinct hashes per task are shuffled.
+    dense values.  The distinct step combines map-side, so only distinct
+    hashes per task are shuffled.
     """
     dense = vector_to_array(F.col(col))
-
-    def count(df: DataFrame) -> int:
-        hashes = df.select(F.xxhash64(dense).alias("h1"), F.hash(dense).alias("h2")).distinct()
-        return hashes.limit(at_most).count()
-
-    if count(featurized.limit(prefix_rows)) >= at_most:
-        return at_most
-    return count(featurized)
+    return featurized.select(F.xxhash64(dense).alias("h1"), F.hash(dense).alias("h2")).distinct().limit(at_most).count()
 
 
 def prepare_fit_input(keyworded: DataFrame, config: IndexConfig = IndexConfig()) -> DataFrame:
