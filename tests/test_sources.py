@@ -51,12 +51,21 @@ def test_zst_shards_read_with_positions(spark, tmp_out):
     lines = read_raw_shards(spark, tmp_out)
     got = sorted(tuple(r) for r in lines.collect())
     want = sorted(
-        [("dump-000.jsonl.zst", i + 1, line) for i, line in enumerate(FIXTURE_LINES)]
-        + [("dump-001.jsonl.zst", i + 1, line) for i, line in enumerate(FIXTURE_LINES[:3])]
+        [(f"file:{tmp_out}/dump-000.jsonl.zst", i + 1, line) for i, line in enumerate(FIXTURE_LINES)]
+        + [(f"file:{tmp_out}/dump-001.jsonl.zst", i + 1, line) for i, line in enumerate(FIXTURE_LINES[:3])]
     )
     assert got == want
 
 
+def test_files_of_one_name_are_different_shards(spark, tmp_out):
+    for folder in "ab":
+        os.makedirs(f"{tmp_out}/{folder}")
+        with open(f"{tmp_out}/{folder}/part-0.jsonl", "w") as f:
+            f.write("{}\n" * 5)
+    keys = read_raw_shards(spark, [f"{tmp_out}/a", f"{tmp_out}/b"]).select("shard", "line_no").distinct().collect()
+    assert sorted(k.line_no for k in keys) == sorted([*range(1, 6)] * 2)
+
+
 def test_fixture_lines_ingest(spark, tmp_out):
     _write_zst(tmp_out, "dump-000.jsonl.zst", FIXTURE_LINES)
     records = ingest.ingest_records(read_raw_shards(spark, tmp_out)).orderBy("line_no")

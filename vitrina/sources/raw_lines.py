@@ -1,8 +1,8 @@
 """Raw dump lines with their file and position.
 
 A dump is a set of shard files of JSON lines, usually zstd-compressed
-(Spark decodes ``.zst`` text natively).  Each line keeps its shard (file
-name) and 1-based position, so file order is (shard, line_no) and every
+(Spark decodes ``.zst`` text natively).  Each line keeps its shard (the
+file's path, as folders may hold files of one name) and 1-based position, so file order is (shard, line_no) and every
 line has a stable key for limits, quarantine and streaming.
 """
 
@@ -27,16 +27,15 @@ def read_raw_shards(spark: SparkSession, paths: str | Sequence[str], line_sep: s
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.option("lineSep", line_sep).text(paths)
     scan = raw.select(
-        F.col("_metadata.file_name").alias("shard"),
-        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_path").alias("shard"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    splits = scan.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = scan.groupBy("shard", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    numbered = scan.join(offsets, ["_path", "_block"])
+    numbered = scan.join(offsets, ["shard", "_block"])
     line_no = F.col("_before") + (F.col("_id") - F.col("_first")) + 1
     return numbered.select("shard", line_no.cast("long").alias("line_no"), "line")
 
