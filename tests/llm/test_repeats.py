@@ -48,3 +48,13 @@ def test_maximal_repeats_have_all_occurrences():
 def test_rows_without_an_id_stay_whole(spark):
     table = spark.createDataFrame([(None, "b" * 60), (1, "b" * 60), (2, "b" * 60)], "doc_id long, text string")
     assert {(r.doc_id, len(r.kept)) for r in strip_repeats(table).collect()} == {(None, 60), (1, 60), (2, 0)}
+
+
+def test_copies_in_falling_order_of_ids_are_judged_by_the_smallest(spark):
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    shared, own = letters(90), letters(80)
+    docs = [(9, own + shared), (8, letters(30) + own), (5, own + shared), (3, own + shared), (1, letters(40) + shared)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    out = strip_repeats(table).collect()
+    assert {r.doc_id: (r.n_bytes, len(r.spans), bytes(r.kept)) for r in out} == brute(docs)

@@ -137,19 +137,19 @@ def binary(documents: DataFrame) -> DataFrame:
 
 
 def keys_by_document(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``key`` of every stretch; of copies of one text in a task only the first is read."""
+    """``doc_id`` and ``key`` of every stretch; a copy is passed over if its task has read one with a smaller id."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        least: dict[bytes, int] = {}
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 raw = text.as_py()
-                if len(raw) < LENGTH or (digest := sha256(raw).digest()) in seen:
+                if len(raw) < LENGTH or least.get(digest := sha256(raw).digest(), doc_id + 1) <= doc_id:
                     continue
-                seen.add(digest)
+                least[digest] = doc_id
                 keys = np.unique(window_keys(np.frombuffer(raw, np.uint8))).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), doc_id.as_py())), pa.array(keys)], names=["doc_id", "key"]
+                    [pa.array(np.full(len(keys), doc_id)), pa.array(keys)], names=["doc_id", "key"]
                 )
 
     return documents.mapInArrow(read, "doc_id long, key long")
