@@ -36,3 +36,9 @@ def test_without_labels_or_rows(spark):
     model = learn_toxicity(docs, none, F.lit(True))
     assert score_toxicity(docs, model).count() == 1
     assert score_toxicity(docs.limit(0), learn_toxicity(docs.limit(0), none, F.lit(True))).count() == 0
+
+
+def test_every_labelled_text_is_counted(spark):
+    docs = spark.range(7000).select(F.col("id").alias("doc_id"), F.lpad(F.col("id").cast("string"), 4, "0").alias("text"))
+    model = learn_toxicity(docs, docs.select("doc_id", F.lit(1).alias("toxic")), F.lit(True))
+    assert set(model.stems) == {f"{i:04}" for i in range(7000)}

@@ -8,28 +8,29 @@ and how many stems an ending follows.  A rare form of an abusive word thus
 weighs what its stem weighs, and a rare ordinary word weighs nothing.
 
 A text is scored by the difference of the two log-likelihoods per word,
-over the whole text and over its most toxic passage.  A logistic curve,
-fitted on labelled texts that the models have not seen, turns both into a
-score.
+over the whole text and over its most toxic passage.  A logistic curve turns
+both into a score.  It is fitted on a sample of labelled texts with models
+that have not seen them; the final models count every labelled text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import md5
 from math import log
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.session import materialize
 
-#: Most labelled texts of each class to learn from, drawn by a hash of their id.
-LABELLED_PER_CLASS = 5_000
+#: Most labelled texts of each class to fit the curve on, drawn by a hash of their id.
+CURVE_PER_CLASS = 5_000
 #: Labelled texts in which a word must occur for an entry of its own beside its stem's.
 LEAST_TEXTS = 3
 STEM_LETTERS = 4
@@ -39,14 +40,24 @@ WORD = re.compile(r"\w+")
 
 
 class Model(NamedTuple):
-    """How much likelier toxic texts make a stem, an unknown ending after it, and a known one (logarithms)."""
+    """How much likelier toxic texts make a stem, an unknown ending after it, and a known one (logarithms).
+
+    Known endings are kept as sorted ``word_key`` numbers of their words and
+    the gains beside them, 12 bytes a word.
+    """
 
     stems: dict[str, tuple[float, float]]
-    endings: dict[str, float]
+    words: np.ndarray
+    endings: np.ndarray
     unknown_stem: float
     curve: np.ndarray
 
 
+def word_key(word: str) -> int:
+    """The first 60 bits of the word's MD5 sum."""
+    return int(md5(word.encode()).hexdigest()[:15], 16)
+
+
 class Gains(dict):
     """What a word adds to the toxic log-likelihood over the ordinary one, kept for each word in a task."""
 
@@ -58,7 +69,11 @@ class Gains(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         stem, ending = self.model.stems.get(word[:STEM_LETTERS], (self.model.unknown_stem, 0.0))
-        self[word] = gain = stem + self.model.endings.get(word, ending)
+        key = word_key(word)
+        at = self.model.words.searchsorted(key)
+        if at < len(self.model.words) and self.model.words[at] == key:
+            ending = float(self.model.endings[at])
+        self[word] = gain = stem + ending
         return gain
 
     def features(self, text: str | None) -> tuple[float, float]:
@@ -91,55 +106,79 @@ def fit_curve(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def discount(counts: np.ndarray) -> np.ndarray:
-    """For each column, the absolute discount by its numbers of ones and twos."""
-    ones, twos = (counts == 1).sum(axis=0), (counts == 2).sum(axis=0)
-    return np.where((ones > 0) & (twos > 0), ones / np.maximum(ones + 2 * twos, 1), 0.5)
+def discount(ones: int, twos: int) -> float:
+    """The absolute discount, by how many counts are one and two."""
+    return ones / (ones + 2 * twos) if ones and twos else 0.5
 
 
 def word_counts(labelled: DataFrame) -> DataFrame:
     """``word``, its occurrences in toxic (``t``) and ordinary (``o``) texts, and the texts that hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ordinary, toxic, texts = counters = Counter(), Counter(), Counter()
+
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array(texts, pa.string())]
+            columns += [pa.array([c[w] for w in texts], pa.int64()) for c in (toxic, ordinary, texts)]
+            return pa.RecordBatch.from_arrays(columns, names=["word", "t", "o", "texts"])
+
         for batch in batches:
-            for toxic, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words = pd.Series(WORD.findall((text or "").lower()), dtype=object).value_counts()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([toxic] * len(words), pa.int32()), pa.array(words.index, pa.string()), pa.array(words, pa.int64())],
-                    names=["toxic", "word", "n"],
-                )
-
-    found = labelled.select("toxic", "text").mapInArrow(count, "toxic int, word string, n long")
-    return found.groupBy("word").agg(
-        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("t"),
-        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("o"),
-        F.count("*").alias("texts"),
-    )
+            for label, text in zip(*(c.to_pylist() for c in batch.columns)):
+                words = WORD.findall((text or "").lower())
+                counters[label].update(words)
+                texts.update(set(words))
+                if len(texts) >= CACHED_WORDS:
+                    yield counted()
+                    for c in counters:
+                        c.clear()
+        yield counted()
+
+    return summed(labelled.select("toxic", "text").mapInArrow(count, "word string, t long, o long, texts long"))
+
 
+def summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("t", "o", "texts")))
 
-def fit_model(words: pd.DataFrame) -> Model:
+
+def fit_model(words: DataFrame) -> Model:
     """Both language models from ``word_counts``, kept as the differences that a score needs."""
-    words = words.assign(stem=words["word"].str[:STEM_LETTERS], ending=words["word"].str[STEM_LETTERS:])
-    counts = words[["t", "o"]].to_numpy(float)
-    cut = discount(counts)
-    groups = words.assign(kinds_t=words["t"] > 0, kinds_o=words["o"] > 0, endings=1).groupby("stem")
-    stems = groups[["t", "o", "kinds_t", "kinds_o", "endings"]].sum()
-    seen, kinds = stems[["t", "o"]].to_numpy(float), stems[["kinds_t", "kinds_o"]].to_numpy(float)
-    total, stem_cut = np.maximum(seen.sum(axis=0), 1), discount(seen)
-    rare = np.maximum(stem_cut * (seen > 0).sum(axis=0), 0.5) / total
-    shared = stems["endings"].to_numpy(float)[:, None] / max(len(words), 1)
-    stem_p = np.maximum(seen - stem_cut, 0) / total + rare * shared
-    left = np.where(seen > 0, np.maximum(cut * kinds, 1e-3) / np.maximum(seen, 1), 1.0)
-
-    follows = words.groupby("ending")["stem"].transform("size").to_numpy(float)[:, None] / max(len(words), 1)
-    at = stems.index.get_indexer(words["stem"])
-    word_p = np.maximum(counts - cut, 0) / np.maximum(seen[at], 1) + left[at] * follows
-    own = (words["texts"] >= LEAST_TEXTS).to_numpy()
-    gain = lambda p: np.log(p[..., 0]) - np.log(p[..., 1])
+    words = words.withColumns({"stem": F.substring("word", 1, STEM_LETTERS), "ending": F.expr(f"substring(word, {STEM_LETTERS + 1})")})
+    classes = ("t", "o")
+    ones_twos = [F.count_if(F.col(c) == n).alias(f"{c}{n}") for c in classes for n in (1, 2)]
+    known = words.agg(F.count("*").alias("n"), *ones_twos).first()
+    n = max(known["n"], 1)
+    cut = {c: discount(known[f"{c}1"], known[f"{c}2"]) for c in classes}
+
+    stems = words.groupBy("stem").agg(
+        F.count("*").alias("endings"),
+        *(F.sum(c).alias(c) for c in classes),
+        *(F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in classes),
+    )
+    seen = stems.agg(
+        *ones_twos, *(F.sum(c).alias(c) for c in classes), *(F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in classes)
+    ).first()
+    total = {c: max(seen[c] or 0, 1) for c in classes}
+    stem_cut = {c: discount(seen[f"{c}1"], seen[f"{c}2"]) for c in classes}
+    rare = {c: max(stem_cut[c] * seen[f"kinds_{c}"], 0.5) / total[c] for c in classes}
+
+    zero, gain = F.lit(0.0), lambda p: F.log(p("t")) - F.log(p("o"))
+    stem_p = lambda c: F.greatest(F.col(c) - stem_cut[c], zero) / total[c] + rare[c] * F.col("endings") / n
+    left = lambda c: F.when(F.col(c) > 0, F.greatest(cut[c] * F.col(f"kinds_{c}"), F.lit(1e-3)) / F.col(c)).otherwise(1.0)
+    table = stems.select("stem", gain(stem_p).alias("gain"), gain(left).alias("unknown")).toArrow().to_pydict()
+
+    after = stems.select("stem", *(F.greatest(c, F.lit(1)).alias(f"seen_{c}") for c in classes), *(left(c).alias(f"left_{c}") for c in classes))
+    follows = words.groupBy("ending").agg((F.count("*") / n).alias("follows"))
+    word_p = lambda c: F.greatest(F.col(c) - cut[c], zero) / F.col(f"seen_{c}") + F.col(f"left_{c}") * F.col("follows")
+    own = words.where(F.col("texts") >= LEAST_TEXTS).join(after, "stem").join(follows, "ending")
+    key = F.conv(F.substring(F.md5(F.col("word").cast("binary")), 1, 15), 16, 10).cast("long")
+    entries = own.select(key.alias("key"), gain(word_p).cast("float").alias("gain")).toArrow()
+    keys = entries["key"].to_numpy()
+    order = np.argsort(keys)
     return Model(
-        dict(zip(stems.index, zip(gain(stem_p).tolist(), gain(left).tolist()))),
-        dict(zip(words["word"][own], gain(word_p[own]).tolist())),
-        log(rare[0] / rare[1]),
+        dict(zip(table["stem"], zip(table["gain"], table["unknown"]))),
+        keys[order],
+        entries["gain"].to_numpy()[order],
+        log(rare["t"] / rare["o"]),
         np.array([-2.0, 1.0, 1.0]),
     )
 
@@ -163,22 +202,27 @@ def measured(documents: DataFrame, model: Model, key: str) -> DataFrame:
 def learn_toxicity(documents: DataFrame, labels: DataFrame, learn: Column) -> Model:
     """A model from the labels (``doc_id``, ``toxic`` 0 or 1) for which ``learn``, a condition on ``doc_id``, holds.
 
-    At most ``LABELLED_PER_CLASS`` texts of each class are read; a fifth of
-    them fit the curve.  So the model, the only thing sent to all tasks, is
-    bounded too.  Rows with a null label are not learnt from.  Where labels
-    of a class are missing, a fixed curve is used.
+    Words are counted in all of these texts.  The curve is fitted on at most
+    a fifth of them and ``CURVE_PER_CLASS`` of each class, by models without
+    them.  The model is sent to all tasks; it grows with the number of
+    distinct words, not with the texts.  Rows with a null label are not
+    learnt from.  Where labels of a class are missing, a fixed curve is used.
     """
     drawn = F.xxhash64("doc_id")
-    usable = labels.select("doc_id", F.col("toxic").cast("int")).where(learn & F.col("toxic").isin(0, 1)).dropDuplicates(["doc_id"])
-    toxic, ordinary = (usable.where(F.col("toxic") == c).orderBy(drawn, "doc_id").limit(LABELLED_PER_CLASS) for c in (1, 0))
-    labelled = materialize(
-        documents.select("doc_id", "text").join(F.broadcast(toxic.union(ordinary)), "doc_id")
-        .select("toxic", "text", (F.pmod(drawn, F.lit(5)) == 0).alias("_curve"))
+    usable = materialize(
+        labels.select("doc_id", F.col("toxic").cast("int")).where(learn & F.col("toxic").isin(0, 1)).dropDuplicates(["doc_id"])
     )
-    model = fit_model(word_counts(labelled.where("not _curve")).toPandas())
-    unseen = measured(labelled.where("_curve"), model, "toxic").toPandas()
-    if unseen["toxic"].nunique() == 2:
-        model = model._replace(curve=fit_curve(unseen[["whole", "peak"]].to_numpy(), unseen["toxic"].to_numpy(float)))
+    fifth = usable.where(F.pmod(drawn, F.lit(5)) == 0)
+    toxic, ordinary = (fifth.where(F.col("toxic") == c).orderBy(drawn, "doc_id").limit(CURVE_PER_CLASS) for c in (1, 0))
+    sample = materialize(toxic.union(ordinary))
+    texts = documents.select("doc_id", "text")
+    unseen = materialize(texts.join(F.broadcast(sample), "doc_id").select("toxic", "text"))
+    others = usable.join(F.broadcast(sample), "doc_id", "left_anti")
+    counts = materialize(word_counts(texts.join(others, "doc_id")))
+    model = fit_model(materialize(summed(counts.union(word_counts(unseen)))))
+    features = measured(unseen, fit_model(counts), "toxic").toPandas()
+    if features["toxic"].nunique() == 2:
+        model = model._replace(curve=fit_curve(features[["whole", "peak"]].to_numpy(), features["toxic"].to_numpy(float)))
     return model
 
 
