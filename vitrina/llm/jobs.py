@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.llm.alignment import align_tokens
 from vitrina.llm.fingerprints import edited_fingerprints
 from vitrina.llm.packing import pack_pieces
 from vitrina.llm.pieces import encode, piece_table
@@ -100,3 +101,9 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document."""
     pieces = piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return encode(table(spark, folder, "documents"), pieces)
+
+
+def compare_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    return align_tokens(table(spark, folder, "documents"), *(os.path.join(os.environ["TOKENIZER_DIR"], n) for n in names))
