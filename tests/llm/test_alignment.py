@@ -24,6 +24,7 @@ TEXTS = [
     None,
     " ",
     "words " * 3000,
+    "x" + "a" * 4001 + "漢" * 999 + "=-" * 2000,
     "Plain words, plain words; and the tokenizers' own ideas.",
 ]
 
@@ -77,8 +78,9 @@ def test_equals_whole_encodings(spark, monkeypatch):
     table = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").selectExpr("*", "1 as pair", "2 as n_a")
     expected = dict(enumerate(brute(TEXTS)))
     assert [expected[i] == ZEROS for i in range(len(TEXTS))] == [i in (6, 7, 8) for i in range(len(TEXTS))]
-    for limit in (alignment.BROADCAST_PAIRS, 0):
+    for limit, listed in ((alignment.BROADCAST_PAIRS, 10_000), (0, 1)):
         monkeypatch.setattr(alignment, "BROADCAST_PAIRS", limit)
+        monkeypatch.setattr(alignment, "LISTED_LINKS", listed)
         assert {row[0]: tuple(row[1:]) for row in align_tokens(table.repartition(3), A, B).collect()} == expected
 
 

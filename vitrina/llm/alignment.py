@@ -10,15 +10,11 @@ Most groups hold one token on either side with the same bytes.  An array from
 each A id to the B id of the same bytes is computed once, and documents that
 hold such a pair are counted in one vector as long as the vocabulary.  Only
 other pairs are shuffled to be counted.
-
-Both tokenizers work on a text in units that end before a space between
-words; the groups of a unit are computed once per Python worker.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,9 +28,9 @@ from pyspark.sql import functions as F
 from vitrina.llm.storage import stored
 from vitrina.session import row_count_at_most
 
-#: Units whose groups a Python worker keeps from one batch of texts, or task, to the next.
-CACHED_UNITS = 150_000
-BATCH_TEXTS = 200
+BATCH_TEXTS = 100
+#: Links of one group up to which they are listed one by one; larger groups are counted by distinct ids.
+LISTED_LINKS = 10_000
 #: Counted pairs that are sent to every task; more are joined by shuffling, with each pair in ``SALTS`` parts.
 BROADCAST_PAIRS = 1_000_000
 SALTS = 16
@@ -54,19 +50,13 @@ def byte_level_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def joins_words(token: bytes) -> bool:
-    """Whether a token goes on after a space that follows something visible."""
-    return re.search(r"\S ", token.decode(errors="replace")) is not None
-
-
-class Aligner(dict):
-    """Groups of A and B tokens of a unit of text, by the unit."""
+class Aligner:
+    """Both tokenizers, the bytes of their tokens and the B id of the same bytes for each A id."""
 
     def __init__(self, a_path: str, b_path: str):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
         self.a.encode_special_tokens = True
         codes, vocabulary = byte_level_characters(), self.a.get_vocab()
@@ -77,83 +67,75 @@ class Aligner(dict):
             bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(len(self.b))))
         ]
-        self.splits = not any(map(joins_words, self.a_bytes + self.b_bytes))
         ids = {token: i for i, token in reversed([*enumerate(self.b_bytes)])}
         self.same = np.array([ids.get(token, -1) for token in self.a_bytes])
+        self.widths = [np.array([*map(len, side)]) for side in (self.a_bytes, self.b_bytes)]
+        # Ids as listed inside a group, then as its last on that side.
+        self.listed = [
+            np.array([f"{i}{mark}".encode() for mark in ("," + last) for i in range(len(side))])
+            for side, last in ((self.a_bytes, "|"), (self.b_bytes, ";"))
+        ]
+
+    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+        """Ids of both sides; none where one does not keep the text byte by byte."""
+        if text:
+            whole = " " + text
+            a, b = self.a.encode_batch_fast([whole], add_special_tokens=False)[0].ids, self.b.encode(text)
+            if b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == whole.encode():
+                return a, b
+        return [], []
+
+    def align(self, texts: list[str | None]) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Columns ``TOKENS`` of the texts; then text, A id, B id and number of their distinct links."""
+        sides = [*zip(*map(self.encode, texts))]
+        a_tokens, b_tokens = ([*map(len, side)] for side in sides)
+        a, b = (np.array([i for ids in side for i in ids], np.int64) for side in sides)
+        text_of = np.repeat(np.arange(len(texts)), a_tokens)
+        # Both sides of a text are equally long, so places can run on through all texts.
+        a_ends, b_ends = (np.cumsum(width[ids]) for width, ids in zip(self.widths, (a, b)))
+        met = np.searchsorted(b_ends, a_ends)
+        a_last, b_last = b_ends[met] == a_ends, np.zeros(len(b), bool)
+        b_last[met[a_last]] = True
+        a_group, b_group = (np.cumsum(last) - last for last in (a_last, b_last))
+        a_size, b_size = np.bincount(a_group), np.bincount(b_group)
+        a_start, b_start = np.cumsum(a_size) - a_size, np.cumsum(b_size) - b_size
+
+        listing = np.zeros(len(a) + len(b), max(side.dtype for side in self.listed))
+        listing[np.arange(len(a)) + b_start[a_group]] = self.listed[0][a + a_last * len(self.a_bytes)]
+        listing[np.arange(len(b)) + (a_start + a_size)[b_group]] = self.listed[1][b + b_last * len(self.b_bytes)]
+        ends = np.cumsum([0, *np.add(a_tokens, b_tokens)])
+        digests = [
+            hashlib.sha256(listing[start:end].tobytes().replace(b"\0", b"")[:-1]).hexdigest() if end > start else ""
+            for start, end in zip(ends, ends[1:])
+        ]
 
-    def units(self, text: str) -> list[str]:
-        """``text`` with a space before it, cut before spaces that follow something visible."""
-        parts = text.split(" ")
-        if not self.splits:
-            return [" " + text]
-        if all(part and not part[0].isspace() and not part[-1].isspace() for part in set(parts)):
-            return [" " + part for part in parts]
-        return re.split(r"(?<=\S)(?= )", " " + text)
-
-    def learn(self, units: set[str]) -> None:
-        """Have the groups of all ``units``, which start with a space, at hand."""
-        if len(self) > CACHED_UNITS:
-            self.clear()
-        fresh = [unit for unit in units if unit not in self]
-        self.update(zip(fresh, self.encode(fresh)))
-
-    def encode(self, units: list[str]) -> list[tuple | None]:
-        a = self.a.encode_batch_fast(units, add_special_tokens=False)
-        b = self.b.encode([unit[1:] for unit in units], num_threads=1)
-        return [self.groups(unit, a_side.ids, b_ids) for unit, a_side, b_ids in zip(units, a, b)]
-
-    def groups(self, unit: str, a_ids: list[int], b_ids: list[int]) -> tuple | None:
-        """Counts, listing and links of the groups of ``unit``; None where a side has other bytes."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == unit.encode():
-            return None
-        a_ends, b_ends = (np.cumsum([*map(len, side)]) for side in (a_bytes, b_bytes))
-        cuts = np.intersect1d(a_ends, b_ends)
-        a_cuts, b_cuts = (np.searchsorted(ends, cuts, "right").tolist() for ends in (a_ends, b_ends))
-        listed, links, i, j = [], Counter(), 0, 0
-        for a_cut, b_cut in zip(a_cuts, b_cuts):
-            a_group, b_group = a_ids[i:a_cut], b_ids[j:b_cut]
-            listed.append(",".join(map(str, a_group)) + "|" + ",".join(map(str, b_group)))
-            b_times = Counter(b_group)
-            for x, times in Counter(a_group).items():
-                for y, more in b_times.items():
-                    links[x << 32 | y] += times * more
-            i, j = a_cut, b_cut
-        pairs, times = np.array([*links], np.int64), np.array([*links.values()], np.int64)
-        return len(a_ids), len(b_ids), len(cuts), int(times.sum()), ";".join(listed), pairs, times
-
-    def align(self, text: str) -> tuple:
-        """Columns ``TOKENS`` of a text, then its distinct linked pairs and their links."""
-        nothing = np.zeros(0, np.int64)
-        units = self.units(text) if text else []
-        known = Counter(units)
-        if None in (found := [self[unit] for unit in known]):
-            # Sides that differ in one unit could still agree as a whole.
-            units = [" " + text]
-            known, found = {units[0]: 1}, self.encode(units)
-        if not units or found == [None]:
-            return 0, 0, 0, 0, "", nothing, nothing
-        counts = [sum(unit[i] * times for unit, times in zip(found, known.values())) for i in range(4)]
-        listing = dict(zip(known, (unit[4] for unit in found)))
-        digest = hashlib.sha256(";".join(map(listing.__getitem__, units)).encode()).hexdigest()
-        pairs = np.concatenate([unit[5] for unit in found])
-        links = np.concatenate([unit[6] for unit in found])
-        links = links * np.repeat([*known.values()], [len(unit[5]) for unit in found])
-        pairs, place = np.unique(pairs, return_inverse=True)
-        return *counts, digest, pairs, np.bincount(place, links, len(pairs)).astype(np.int64)
+        large = a_size * b_size > LISTED_LINKS
+        partners = np.where(large, 0, b_size)[a_group]
+        left = np.repeat(np.arange(len(a)), partners)
+        right = np.arange(len(left)) + np.repeat(b_start[a_group] - np.cumsum(partners) + partners, partners)
+        links, times = np.unique((text_of[left] * len(self.a_bytes) + a[left]) * len(self.b_bytes) + b[right], return_counts=True)
+        if large.any():
+            more = Counter()
+            for i, j, n, m in zip(*(x[large].tolist() for x in (a_start, b_start, a_size, b_size))):
+                b_times = Counter(b[j : j + m].tolist())
+                for x, n_x in Counter(a[i : i + n].tolist()).items():
+                    for y, n_y in b_times.items():
+                        more[(int(text_of[i]) * len(self.a_bytes) + x) * len(self.b_bytes) + y] += n_x * n_y
+            links, place = np.unique(np.concatenate([links, [*more]]), return_inverse=True)
+            times = np.bincount(place, np.concatenate([times, [*more.values()]])).astype(np.int64)
+        texts_and_a, b_ids = np.divmod(links, len(self.b_bytes))
+        link_text, a_ids = np.divmod(texts_and_a, len(self.a_bytes))
+        groups = np.bincount(text_of[a_last], minlength=len(texts))
+        n_links = np.bincount(link_text, times, len(texts)).astype(np.int64)
+        return [a_tokens, b_tokens, groups, n_links, digests], link_text, a_ids, b_ids, times
 
 
 @lru_cache(maxsize=1)
 def aligner(a_path: str, b_path: str) -> Aligner:
-    """The groups that this Python worker knows; Spark gives a worker one task after another."""
+    """The tokenizers of this Python worker; Spark gives a worker one task after another."""
     return Aligner(a_path, b_path)
 
 
-def lists(values: list[np.ndarray], type_: pa.DataType) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values), type_))
-
-
 def linked_tokens(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """Per document its token counts, distinct linked pairs and a ``_row`` number of its own.
 
@@ -162,28 +144,24 @@ def linked_tokens(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups_of, row = aligner(a_path, b_path), TaskContext.get().partitionId() << 40
+        tokenizers, row = aligner(a_path, b_path), TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                groups_of.learn(set().union(*(groups_of.units(text) for text in texts if text)))
-                *counts, digests, pairs, links = zip(*map(groups_of.align, texts))
-                same = [groups_of.same[p >> 32] == (p & 0xFFFFFFFF) for p in pairs]
+                columns, text, a, b, times = tokenizers.align(part.column(1).to_pylist())
+                same = tokenizers.same[a] == b
+
+                def lists(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+                    ends = np.cumsum([0, *np.bincount(text[chosen], minlength=len(part))])
+                    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[chosen]))
+
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + len(texts))), part.column(0)]
-                    + [pa.array(c, pa.int64()) for c in counts]
-                    + [
-                        pa.array(digests, pa.string()),
-                        lists([p[s] >> 32 for p, s in zip(pairs, same)], pa.int32()),
-                        lists([n[s] for n, s in zip(links, same)], pa.int64()),
-                        lists([p[~s] for p, s in zip(pairs, same)], pa.int64()),
-                        lists([n[~s] for n, s in zip(links, same)], pa.int64()),
-                    ],
+                    [pa.array(np.arange(row, row + len(part))), part.column(0), *map(pa.array, columns)]
+                    + [lists(a.astype(np.int32), same), lists(times, same), lists(a << 32 | b, ~same), lists(times, ~same)],
                     names=["_row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256",
                            "same_ids", "same_links", "pairs", "pair_links"],
                 )
-                row += len(texts)
+                row += len(part)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(link, f"_row long, doc_id long, {TOKENS}, {PAIRS}")
 
