@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.alignment import align_tokens
 from vitrina.llm.fingerprints import edited_fingerprints
+from vitrina.llm.licenses import NOTICES, Notice, find_licenses
 from vitrina.llm.packing import pack_pieces
 from vitrina.llm.pieces import encode, piece_table
 from vitrina.llm.repeats import strip_repeats
@@ -31,6 +32,12 @@ URL_RULES = [
     Rule("org", "/fr/", "allow"),
 ]
 
+LICENSE_PHRASES = [
+    Notice("mit", "under the mit license"),
+    Notice("apache-2", "apache license version 2"),
+    Notice("cc-by-nc", "cc by nc"),
+]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -107,3 +114,23 @@ def compare_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary line up in every document."""
     names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
     return align_tokens(table(spark, folder, "documents"), *(os.path.join(os.environ["TOKENIZER_DIR"], n) for n in names))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names, and where the fixed phrases among its notices stand."""
+    found = find_licenses(table(spark, folder, "documents"), LICENSE_PHRASES + NOTICES)
+    phrases = F.filter("matches", lambda m: m["phrase"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.col("matches")["share"]), F.lit(0.0)).alias("score"),
+    )
