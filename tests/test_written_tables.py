@@ -9,7 +9,7 @@ from vitrina.operators import ingest
 from vitrina.plans import catalog_seo
 from vitrina.plans.build import build_category_index, build_index
 from vitrina.schemas import PRODUCTS
-from vitrina.sources.index_store import index_complete, set_complete
+from vitrina.sources.index_store import index_complete, read_index, set_complete, write_index
 from vitrina.sources.tsv import read_products_tsv, write_products_tsv
 
 
@@ -27,6 +27,13 @@ def test_repeated_keys_in_nested_values_are_judged_by_the_last(spark):
     assert out.keys() == {2} and out[2].raw_title == '{"a":2}'
 
 
+def test_only_usual_spellings_of_infinity_are_numbers(spark):
+    numbers = ["+Infinity", "INF", "-INF", "+INF", "Infinity", "-Infinity", "NaN"]
+    texts = ['{"nm_id":7,"name":"\\" : +Infinity, INF"}']
+    out = ingested(spark, [f'{{"nm_id":{i},"x":[{x}]}}' for i, x in enumerate(numbers)] + texts)
+    assert out.keys() == {4, 5, 6, 7}
+
+
 @pytest.mark.parametrize("text, value", [("12d", None), ("5f", None), ("0x1p3", None), (" 7 ", 7), ("4.5", 4.5), ("1e1", 10), ("", None)])
 def test_only_decimal_texts_are_numbers(spark, text, value):
     out = ingested(spark, [json.dumps({"nm_id": text, "rating": text, "feedbacks": text})])[0]
@@ -59,3 +66,18 @@ def test_only_a_complete_index_is_kept(spark, odd, tmp_out, monkeypatch):
     assert not report.rebuilt and recommended.count() > 0
     set_complete(spark, tmp_out, False)  # as an interrupted write leaves it
     assert build_index(catalog, stop_words, tmp_out, overwrite=False).rebuilt
+
+
+def test_empty_texts_are_stored_as_empty(spark, odd, tmp_out):
+    jobs.ingest_catalog(spark, odd, out=tmp_out)
+    assert spark.read.parquet(tmp_out).where("description is null or category is null or brand is null").isEmpty()
+
+
+def test_an_index_without_a_status_table_is_kept(spark, odd, tmp_out):
+    index = read_index(spark, odd)
+    for name, table in index.tables().items():
+        table.limit(3).write.parquet(f"{tmp_out}/{name}.parquet")
+    assert not write_index(index, tmp_out, overwrite=False)
+    catalog, stop_words = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("catalog", "stop_words"))
+    report = build_index(catalog, stop_words, tmp_out, overwrite=False)
+    assert not report.rebuilt and report.products == report.categories == 3

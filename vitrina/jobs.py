@@ -518,6 +518,16 @@ def ingest_append(spark: SparkSession, root: str, out: str | None = None, shards
     return run(_lines(spark, root), _out(spark, "products-append", out), shards_per_batch)
 
 
+def current_products(spark: SparkSession, root: str, out: str | None = None, shards_per_batch: int = 1) -> DataFrame:
+    """Newest record of every item, kept while shards arrive batch by batch.
+
+    Merges into the table at ``out`` if there is one.
+    """
+    from vitrina.plans.current import merge_shards
+
+    return merge_shards(_lines(spark, root), _out(spark, "current-products", out), shards_per_batch)
+
+
 def publish_index(spark: SparkSession, root: str, out: str | None = None, keep: bool = False) -> DataFrame:
     """Write the three given index tables under one root and count them read back."""
     from vitrina.sources.index_store import Index, read_back_counts, write_index

@@ -59,7 +59,15 @@ BAD_COLORS = "bad_colors"
 def _one_json_value(line: Column) -> Column:
     as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", JSON_OPTIONS)
     as_member = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), _CHECK, JSON_OPTIONS)
-    return F.coalesce((F.size(as_array) == 1) & as_member["_corrupt_record"].isNull(), F.lit(False))
+    one_value = (F.size(as_array) == 1) & as_member["_corrupt_record"].isNull()
+    return F.coalesce(one_value & ~_foreign_infinity(line), F.lit(False))
+
+
+def _foreign_infinity(line: Column) -> Column:
+    """Whether infinity is spelt, outside strings, as Spark's reader takes it but JSON producers don't write it."""
+    spelt = r"INF|\+Infinity"
+    outside = F.regexp_replace(F.regexp_replace(line, r"\\.", ""), '"[^"]*"', "")
+    return F.when(line.rlike(spelt), outside.rlike(spelt)).otherwise(F.lit(False))
 
 
 def _v(key: str) -> Column:

@@ -131,8 +131,8 @@ def ingest_catalog(
 
         write_products_tsv(records, path)
         return read_products_tsv(spark, path), observation.get
-    ingest.empty_as_null(records).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), observation.get
+    records.write.mode("overwrite").parquet(path)
+    return ingest.empty_as_null(spark.read.parquet(path)), observation.get
 
 
 def build_summary(lines: DataFrame, stop_words, config: IndexConfig = IndexConfig()) -> DataFrame:

@@ -8,7 +8,9 @@ missing category table.
 
 ``index_status`` says whether a full index is complete.  It is reset before
 the first table is written and set after the last, so an index that was
-only partly written is never taken for one to keep.
+only partly written is never taken for one to keep.  An index without that
+table, as another program may have written it, is complete if its three
+tables are.
 """
 
 from __future__ import annotations
@@ -60,7 +62,9 @@ def category_table_exists(spark: SparkSession, root: str) -> bool:
 def index_complete(spark: SparkSession, root: str) -> bool:
     """Whether the root holds all three tables of one finished build."""
     path = table_path(root, STATUS_TABLE)
-    return _exists(spark, f"{path}/_SUCCESS") and spark.read.parquet(path).first()["complete"]
+    if _exists(spark, path):
+        return _exists(spark, f"{path}/_SUCCESS") and spark.read.parquet(path).first()["complete"]
+    return all(_exists(spark, f"{table_path(root, name)}/_SUCCESS") for name in INDEX_TABLES)
 
 
 def set_complete(spark: SparkSession, root: str, complete: bool) -> None:
