@@ -413,6 +413,31 @@ def cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
     return cl.cluster_silhouette(clustered)
 
 
+def choose_cluster_count(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Clusterings with 10 to 50 clusters compared; the best one's model is saved."""
+    from vitrina.operators.cluster_count import compare_cluster_counts
+
+    compared, model = compare_cluster_counts(_keyworded(spark, root))
+    cl.save_models(model, _out(spark, "best-cluster-model", model_path))
+    return compared
+
+
+def fill_missing_categories(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """A category suggested for every product without one, learnt from the other products.
+
+    Every fifth item is held out and gets a suggestion too, which measures
+    the model; the share that is right is logged.  The model is saved.
+    """
+    from vitrina.operators.category_model import fill_categories, share_right
+
+    suggestions, model = fill_categories(read_table(spark, root, "catalog"), F.col("sku_id") % 5 == 0)
+    if model is not None:
+        model.write().overwrite().save(_out(spark, "category-model", model_path))
+    suggestions = _stored(suggestions, "suggested-categories", None)
+    log.info("share of held-out products suggested right: %s", share_right(suggestions))
+    return suggestions
+
+
 def reload_cluster_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Cluster ids from the fit and from the saved-and-reloaded model."""
     from vitrina.session import scratch_path

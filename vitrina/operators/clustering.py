@@ -119,38 +119,47 @@ def prepare_fit_input(keyworded: DataFrame, config: IndexConfig = IndexConfig())
     return materialize(keyworded)
 
 
-def fit_clusters(
+def fit_features(
     keyworded: DataFrame, config: IndexConfig = IndexConfig(), prepared: bool = False
-) -> tuple[ClusterModel, DataFrame]:
-    """Fit features and k-means on all products; return the model and featurized rows.
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit the feature model on all products; return it and the featurized rows.
 
     The products are checkpointed once (skipped when ``prepared`` says
     :func:`prepare_fit_input` already ran), counted there to size the
-    layout, laid out, and hashed into term frequencies that are cached:
-    the IDF fit, the feature transform, the k-means iterations and the
-    assignment all read that one cache.  A lost cache block is rebuilt
-    from the checkpoint by the same deterministic layout shuffle.
+    layout, laid out, and hashed into term frequencies.  These are
+    checkpointed too, which keeps the layout and leaves nothing cached: the
+    IDF fit, the feature transform, k-means and the assignment all read
+    that one table.
     """
     base = keyworded if prepared else prepare_fit_input(keyworded, config)
     laid_out = fit_layout(base, config, None if config.fit_partitions else base.count())
     hashing = _hashing(config)
-    tf = hashing.transform(laid_out).drop("words").persist()
+    tf = materialize(hashing.transform(laid_out).drop("words"))
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=config.min_doc_freq).fit(tf)
-    features = PipelineModel(stages=list(hashing.stages) + [idf])
-    featurized = idf.transform(tf)
-    distinct = distinct_vectors(featurized, config.k)
-    kmeans = None
-    if distinct >= 2:
-        estimator = KMeans(
-            k=min(config.k, distinct),
-            seed=config.seed,
-            maxIter=config.max_iter,
-            tol=config.tol,
-            featuresCol="features",
-            predictionCol="cluster_id",
-        )
-        kmeans = estimator.fit(featurized)
-    return ClusterModel(features, kmeans), featurized
+    return PipelineModel(stages=list(hashing.stages) + [idf]), idf.transform(tf)
+
+
+def fit_kmeans(featurized: DataFrame, distinct: int, config: IndexConfig = IndexConfig()) -> KMeansModel | None:
+    """k-means with ``config.k`` clusters, or as many as there are ``distinct`` vectors; None below two."""
+    if distinct < 2:
+        return None
+    estimator = KMeans(
+        k=min(config.k, distinct),
+        seed=config.seed,
+        maxIter=config.max_iter,
+        tol=config.tol,
+        featuresCol="features",
+        predictionCol="cluster_id",
+    )
+    return estimator.fit(featurized)
+
+
+def fit_clusters(
+    keyworded: DataFrame, config: IndexConfig = IndexConfig(), prepared: bool = False
+) -> tuple[ClusterModel, DataFrame]:
+    """Fit features and k-means on all products; return the model and featurized rows."""
+    features, featurized = fit_features(keyworded, config, prepared)
+    return ClusterModel(features, fit_kmeans(featurized, distinct_vectors(featurized, config.k), config)), featurized
 
 
 def assign_clusters(model: ClusterModel, featurized: DataFrame) -> DataFrame:
