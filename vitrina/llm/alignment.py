@@ -10,11 +10,17 @@ Most groups hold one token on either side with the same bytes.  An array from
 each A id to the B id of the same bytes is computed once, and documents that
 hold such a pair are counted in one vector as long as the vocabulary.  Only
 other pairs are shuffled to be counted.
+
+No token of the usual vocabularies goes on after a space that follows
+something visible.  Texts are then encoded in units that end before such a
+space, and each different unit about once per Python worker.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +35,8 @@ from vitrina.llm.storage import stored
 from vitrina.session import row_count_at_most
 
 BATCH_TEXTS = 100
+#: Units whose ids a Python worker keeps from one batch of texts, or task, to the next.
+CACHED_UNITS = 400_000
 #: Links of one group up to which they are listed one by one; larger groups are counted by distinct ids.
 LISTED_LINKS = 10_000
 #: Counted pairs that are sent to every task; more are joined by shuffling, with each pair in ``SALTS`` parts.
@@ -50,6 +58,11 @@ def byte_level_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def joins_words(token: bytes) -> bool:
+    """Whether a token goes on after a space that follows something visible."""
+    return re.search(r"\S ", token.decode(errors="replace")) is not None
+
+
 class Aligner:
     """Both tokenizers, the bytes of their tokens and the B id of the same bytes for each A id."""
 
@@ -57,6 +70,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
         self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
         self.a.encode_special_tokens = True
         codes, vocabulary = byte_level_characters(), self.a.get_vocab()
@@ -69,6 +83,8 @@ class Aligner:
         ]
         ids = {token: i for i, token in reversed([*enumerate(self.b_bytes)])}
         self.same = np.array([ids.get(token, -1) for token in self.a_bytes])
+        self.splits = not any(map(joins_words, self.a_bytes + self.b_bytes))
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
         self.widths = [np.array([*map(len, side)]) for side in (self.a_bytes, self.b_bytes)]
         # Ids as listed inside a group, then as its last on that side.
         self.listed = [
@@ -76,20 +92,49 @@ class Aligner:
             for side, last in ((self.a_bytes, "|"), (self.b_bytes, ";"))
         ]
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of both sides; none where one does not keep the text byte by byte."""
-        if text:
-            whole = " " + text
-            a, b = self.a.encode_batch_fast([whole], add_special_tokens=False)[0].ids, self.b.encode(text)
-            if b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == whole.encode():
-                return a, b
-        return [], []
+    def units(self, text: str | None) -> list[str]:
+        """``text`` with a space before it, cut before spaces that follow something visible."""
+        if not text:
+            return []
+        if not self.splits:
+            return [" " + text]
+        if "  " in text or text[0].isspace() or text[-1].isspace() or re.search(r"[^\S ] | [^\S ]", text):
+            return re.split(r"(?<=\S)(?= )", " " + text)
+        return [" " + part for part in text.split(" ")]
+
+    def ids(self, units: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """Ids of both sides as 32-bit numbers; None where one does not keep a unit byte by byte."""
+        a_ids = [side.ids for side in self.a.encode_batch_fast(units, add_special_tokens=False)]
+        b_ids = self.b.encode([unit[1:] for unit in units], num_threads=1)
+        packed = []
+        for ids in (a_ids, b_ids):
+            data, ends = np.array([i for own in ids for i in own], np.int32).tobytes(), np.cumsum([0, *map(len, ids)]) * 4
+            packed.append([data[i:j] for i, j in zip(ends.tolist(), ends[1:].tolist())])
+        return [
+            both if b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == unit.encode() else None
+            for unit, a, b, both in zip(units, a_ids, b_ids, zip(*packed))
+        ]
+
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of both sides of each text; none where one does not keep it byte by byte."""
+        if len(self.known) > CACHED_UNITS:
+            self.known.clear()
+        parts = [self.units(text) for text in texts]
+        fresh = [*set().union(*parts).difference(self.known)]
+        self.known.update(zip(fresh, self.ids(fresh)))
+        encoded = []
+        for text, units in zip(texts, parts):
+            found = [self.known[unit] for unit in units]
+            if None in found:  # sides that differ in single units could still agree as a whole
+                found = [self.ids([" " + text])[0] or (b"", b"")]
+            encoded.append(tuple(np.frombuffer(b"".join([ids[side] for ids in found]), np.int32) for side in (0, 1)))
+        return encoded
 
     def align(self, texts: list[str | None]) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Columns ``TOKENS`` of the texts; then text, A id, B id and number of their distinct links."""
-        sides = [*zip(*map(self.encode, texts))]
+        sides = [*zip(*self.encode(texts))]
         a_tokens, b_tokens = ([*map(len, side)] for side in sides)
-        a, b = (np.array([i for ids in side for i in ids], np.int64) for side in sides)
+        a, b = (np.concatenate(side).astype(np.int64) for side in sides)
         text_of = np.repeat(np.arange(len(texts)), a_tokens)
         # Both sides of a text are equally long, so places can run on through all texts.
         a_ends, b_ends = (np.cumsum(width[ids]) for width, ids in zip(self.widths, (a, b)))
