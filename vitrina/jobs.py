@@ -118,9 +118,38 @@ def index_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary(read_index(spark, root))
 
 
+def index_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What an index built from the catalog would change in the published one, which stays as it is."""
+    from vitrina.operators.index_changes import index_changes as changes
+
+    return changes(category_index(spark, root), read_table(spark, root, "category_words"))
+
+
+def keywords_of_popular_products(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords of each category with the share of much-reviewed products among those that have them."""
+    from vitrina.operators.popular_keywords import popular_keywords
+
+    return popular_keywords(read_table(spark, root, "catalog"), read_table(spark, root, "stop_words"))
+
+
 # -------------------------------------------------------- phrase matching
 
 
+def category_matching_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often matching finds a product's own category from its title, and what it takes it for."""
+    from vitrina.operators.matching_accuracy import matching_accuracy
+
+    return matching_accuracy(read_table(spark, root, "sku_clusters"), read_table(spark, root, "category_words"))
+
+
+def search_keyword_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stems searched for in each category, with the part of its products whose texts have them."""
+    from vitrina.operators.keyword_gaps import keyword_gaps
+
+    tables = (read_table(spark, root, name) for name in ("search_phrases", "category_words"))
+    return keyword_gaps(*tables, _products(spark, root), read_table(spark, root, "stop_words"))
+
+
 def _phrases(spark: SparkSession, root: str) -> DataFrame:
     return matching.distinct_phrases(read_table(spark, root, "search_phrases"))
 

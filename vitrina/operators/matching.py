@@ -172,6 +172,17 @@ def best_category(phrases: DataFrame, categories: DataFrame, config: RecommendCo
     )
 
 
+def best_category_of_texts(texts: DataFrame, categories: DataFrame, config: RecommendConfig = RecommendConfig()) -> DataFrame:
+    """:func:`best_category` for lower-cased texts without ids, each distinct ``text`` matched once.
+
+    Returns the columns of ``texts`` with ``words`` and ``category``.  Rows
+    that differ in other columns must not share a text.
+    """
+    distinct = texts.dropDuplicates(["text"]).withColumns({"query_id": F.col("text"), "words": split_ws("text")})
+    chosen = best_category(materialize(distinct), categories, config)
+    return chosen.select(*texts.columns, "words", "category")
+
+
 def fallback_phrases(chosen: DataFrame) -> DataFrame:
     """``query_id, query, best_score`` of phrases whose best score is 0 or less."""
     return chosen.filter(F.col("fallback")).select("query_id", "query", "best_score")
