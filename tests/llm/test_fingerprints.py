@@ -45,3 +45,14 @@ def test_empty_table_and_single_row(spark):
     docs = spark.createDataFrame([(3, "a b c d e f")], "doc_id long, text string")
     assert edited_fingerprints(docs.limit(0)).count() == 0
     assert edited_fingerprints(docs).first().near_next == 1.0
+
+
+def test_ids_may_lie_far_apart(spark):
+    ids = [-(2**63), -5, 0, 1, 2**62, 2**63 - 1]
+    out = edited_fingerprints(spark.createDataFrame([(i, f"{i} word " * 6) for i in ids], "doc_id long, text string")).collect()
+    texts = {i: f"{i} word " * 6 for i in ids}
+    for row in out:
+        text, following = texts[row.doc_id], texts[ids[ids.index(row.doc_id) - 1]]
+        third = len(text) // 3
+        assert row.edited_sha256 == hashlib.sha256((text[: len(text) - third] + following[:third]).encode()).hexdigest()
+    assert len(out) == len(ids)

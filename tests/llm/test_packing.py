@@ -43,13 +43,43 @@ def test_plan_uses_every_piece_once_and_few_sequences():
         assert sum(f.times for f in plan) <= -(-sum(k * n for k, n in counts.items()) // 100) + 1
 
 
+def fewest_sequences(items, capacity):
+    """By trying every sequence for every piece."""
+    best = len(items)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(items):
+            best = len(rooms)
+            return
+        for i in {room: i for i, room in enumerate(rooms) if room >= items[at]}.values():
+            place(at + 1, rooms[:i] + [rooms[i] - items[at]] + rooms[i + 1 :])
+        place(at + 1, [*rooms, capacity - items[at]])
+
+    place(0, [])
+    return best
+
+
+def test_plan_needs_the_fewest_sequences():
+    assert sum(f.times for f in plan_sequences(Counter([50, 49, 41, 40, 33, 30, 27, 20, 10]), 100)) == 3
+    rng = random.Random(7)
+    for _ in range(150):
+        items = [rng.randint(8, 70) for _ in range(rng.randint(1, 10))]
+        plan = plan_sequences(Counter(items), 100)
+        assert Counter(x for times, lengths in plan for x in lengths * times) == Counter(items)
+        assert all(sum(lengths) <= 100 for _, lengths in plan)
+        assert sum(f.times for f in plan) == fewest_sequences(items, 100)
+
+
 def test_ids_equal_the_tokenizer_s_own_over_whole_texts(spark, tokenizer_path):
     from tokenizers import Tokenizer
 
     own = Tokenizer.from_file(tokenizer_path)
-    own.encode_special_tokens = True
     texts = [None, "", " \t\n", "It's A test, isn't it? 123  ok", "Éa b c\x1cd é ÀΣ Σ", "x" * 5000,
              "😀😀 ퟿ <|endoftext|> end", "word " * 9000,
+             "a<|endoftext|>b. <|EndOfText|>. <|startoftext|>, B.",
              "İstanbul, Ünïted. e\u0301t ①② don't. 12, a.b, ..., ,", "ᄀ\u1161 Ångström ŉ ﬁne ß, SS. _x_ x's. 're"]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, piece int")
     ids, sizes = defaultdict(list), defaultdict(list)

@@ -1,7 +1,7 @@
 import random
 
 from vitrina.llm.components import connected_components
-from vitrina.llm.url_filters import Rule, judge_pages
+from vitrina.llm.url_filters import Rule, judge_pages, page_links
 
 RULES = [Rule("net", "/", "block"), Rule("a.net", "/en/", "allow"), Rule("b.com", "/x", "block")]
 
@@ -41,10 +41,22 @@ def test_verdicts(spark):
     redirects = [("http://a.net/en/1", "http://c.org/two"), ("http://b.com/x1", "http://c.org/two"), (None, "http://c.org/two")]
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, verdict string")
     out = judge_pages(table, RULES, spark.createDataFrame(redirects, "source string, target string")).collect()
-    assert sorted(tuple(r)[:1] + tuple(r)[3:] for r in out) == [
+    assert sorted((r.page_id, r.rule, r.verdict) for r in out) == [
         (0, "net/", "block"), (1, "a.net/en/", "allow"), (2, None, "block"), (3, None, "allow"), (4, None, "allow"),
         (5, None, "allow"), (6, None, "allow"), (7, None, "allow"), (8, None, "allow"), (9, "net/", "block"), (9, "net/", "block"),
     ]
+    assert {r.page_id: r.reason for r in out} == {
+        i: "rule" if i in (0, 1, 9) else "alias" if i == 2 else "default" for i in range(10)
+    }
     parts = {r.page_id: (r.host, r.path) for r in out}
     assert parts[0] == ("www.a.net", "/de/1") and parts[5] == parts[6] == ("", "") and parts[7] == ("nota.com", "")
     assert judge_pages(table.limit(0), RULES, spark.createDataFrame([], "source string, target string")).count() == 0
+
+
+def test_relative_links_follow_the_page(spark):
+    links = {"//b.org/x": "http://b.org/x", "/top": "http://a.com/top", "page.html": "http://a.com/dir/page.html",
+             "?p=2": "http://a.com/dir/me?p=2", "HTTPS://c.org": "HTTPS://c.org"}
+    pages = [("https://A.com/dir/me?q#f", f'<link rel="canonical" href="{target}">') for target in links]
+    pages.append(("http://a.com", '<link rel="canonical" href="page.html">'))
+    out = page_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r.target for r in out) == sorted([*links.values(), "http://a.com/page.html"])

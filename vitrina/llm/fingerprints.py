@@ -80,8 +80,9 @@ def with_next(documents: DataFrame) -> DataFrame:
     """
     own = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     count, low, high = own.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * ROWS_PER_BLOCK // max(1, count))
-    blocks = own.withColumn("_block", F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)))
+    width = min(max(1, ((high or 0) - (low or 0) + 1) * ROWS_PER_BLOCK // max(1, count)), 2**63 - 1)
+    # Whole-number division keeps the order of ids exactly, however far apart they are.
+    blocks = own.withColumn("_block", F.expr(f"doc_id div {width}L"))
     heads = blocks.groupBy("_block").agg(F.max(F.struct("doc_id", "text")).alias("_head"))
     # The blocks are few: one row for ROWS_PER_BLOCK documents, without the texts.
     lower = heads.select(

@@ -25,6 +25,9 @@ from vitrina.llm.numbering import blocks_for, number_within
 
 #: Steps of one search for a filling; the best-fit filling stands when they run out.
 SEARCH_STEPS = 3_000
+#: Sequences that may be packed anew together to save one, and the steps for trying.
+REPACKED = 200
+REPACK_STEPS = 200_000
 
 
 class Filling(NamedTuple):
@@ -88,8 +91,75 @@ def complete(left: Counter, lengths: list[int], room: int) -> list[int]:
     return best
 
 
+def fillings(left: Counter, room: int, waste: int, steps: Iterator[int]) -> Iterator[list[int]]:
+    """Ways to fill ``room`` with at most ``waste`` to spare and no piece left that would fit, longest first."""
+    lengths = sorted((length for length, n in left.items() if n and length <= room), reverse=True)
+    rest = [0]
+    for length in reversed(lengths):
+        rest.append(rest[-1] + length * left[length])
+    rest.reverse()
+
+    def extend(at: int, free: int, skipped: int) -> Iterator[list[int]]:
+        # ``skipped`` is the shortest length of which a piece was left out.
+        if next(steps, None) is None or free - rest[at] > waste:
+            return
+        if at == len(lengths):
+            if free < skipped:
+                yield []
+            return
+        length = lengths[at]
+        most = min(left[length], free // length)
+        for n in range(most, -1, -1):
+            for more in extend(at + 1, free - n * length, length if n < left[length] else skipped):
+                yield [length] * n + more
+
+    return extend(0, room, room + 1)
+
+
+def repack(left: Counter, sequences: int, capacity: int, steps: Iterator[int]) -> list[tuple[int, ...]] | None:
+    """All pieces in ``left`` in at most ``sequences`` sequences, or None if the search finds no way.
+
+    Bin completion with backtracking: each way to fill a sequence around
+    the longest piece is followed by a search for the others, as long as
+    the waste so far leaves enough room for all pieces.
+    """
+    left = +left
+    if not left:
+        return []
+    waste = sequences * capacity - sum(length * n for length, n in left.items())
+    if waste < 0:
+        return None
+    longest = max(left)
+    others = left - Counter([longest])
+    for filling in fillings(others, capacity - longest, waste, steps):
+        found = repack(others - Counter(filling), sequences - 1, capacity, steps)
+        if found is not None:
+            return [(longest, *filling), *found]
+    return None
+
+
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[Filling]:
-    """Fillings that together use each length exactly ``counts[length]`` times."""
+    """Fillings that together use each length exactly ``counts[length]`` times.
+
+    Where the sequences planned last, which waste most, leave room enough
+    to save one of them, their pieces are packed anew.
+    """
+    plan = fill_in_turn(counts, capacity)
+    last: list[tuple[int, ...]] = []
+    while plan and len(last) + plan[-1].times <= REPACKED:
+        filling = plan.pop()
+        last += [filling.lengths] * filling.times
+    pieces = Counter(length for lengths in last for length in lengths)
+    while len(last) > -(-sum(pieces.elements()) // capacity):
+        fewer = repack(pieces, len(last) - 1, capacity, iter(range(REPACK_STEPS)))
+        if fewer is None:
+            break
+        last = fewer
+    return plan + [Filling(times, lengths) for lengths, times in Counter(last).items()]
+
+
+def fill_in_turn(counts: dict[int, int], capacity: int) -> list[Filling]:
+    """A plan made in one pass: the longest piece left, with the best filling beside it."""
     left = Counter({length: n for length, n in counts.items() if n})
     lengths = sorted(left)
     plan = []

@@ -206,7 +206,7 @@ def repeated_spans(found: DataFrame) -> DataFrame:
     return dealt.mapInArrow(scan, "doc_id long, start long, stop long")
 
 
-def strip_repeats(documents: DataFrame) -> DataFrame:
+def strip_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Every document without the bytes that lie in a string of ``LENGTH`` bytes from an earlier one.
 
     Earlier means a smaller ``doc_id``, which must be unique.  Strings are
@@ -214,7 +214,8 @@ def strip_repeats(documents: DataFrame) -> DataFrame:
     remaining bytes in order), ``n_bytes``, and ``spans``, the maximal
     removed runs as an array of (start, stop).  A null text counts as
     empty; texts shorter than ``LENGTH`` bytes and rows without a
-    ``doc_id`` stay whole.  Other columns are ignored.
+    ``doc_id`` stay whole.  With ``whole_characters``, ``kept`` also leaves
+    out characters of which a part was removed.  Other columns are ignored.
     """
     # Both joins below ask for the same rows, so Spark shuffles the texts once.
     texts = binary(documents.where("doc_id is not null"))
@@ -237,7 +238,10 @@ def strip_repeats(documents: DataFrame) -> DataFrame:
                 found = found if found and len(text) >= LENGTH else []
                 spans = [s[1:] for s in merged([(0, f["start"], min(f["stop"], len(text))) for f in found])]
                 edges = [0, *(x for span in spans for x in span), len(text)]
-                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                parts = [text[a:b] for a, b in zip(edges[::2], edges[1::2])]
+                if whole_characters and spans:
+                    parts = [part.decode("utf-8", "ignore").encode() for part in parts]
+                kept = b"".join(parts)
                 rows.append((doc_id, kept, len(text), [{"start": a, "stop": b} for a, b in spans]))
             span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
             yield pa.RecordBatch.from_arrays(

@@ -25,7 +25,7 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -37,14 +37,19 @@ class WordIds(dict):
         """Have the ids of all ``words`` at hand.
 
         The tokenizer lowers the case and parts a closing mark from the word
-        before it, so only the words' lower-case cores are encoded.
+        before it, so only the words' lower-case cores are encoded.  Words
+        with a special token, which must keep its case, are encoded as they are.
         """
         if len(self) > CACHED_WORDS:
             self.clear()
         parts = {}
         for word in words - self.keys():
+            lower = word.lower()
+            if any(token in lower for token in self.special):
+                parts[word] = (word, b"")
+                continue
             marked = word[-1:] in (b".", b",") and word[-2:-1].isalnum()
-            parts[word] = (word[:-1].lower(), word[-1:]) if marked else (word.lower(), b"")
+            parts[word] = (lower[:-1], word[-1:]) if marked else (lower, b"")
         cores = {core for core, _ in parts.values()} | {b".", b","}
         self.encode([core.decode() for core in cores - self.keys()])
         for word, (core, mark) in parts.items():

@@ -49,7 +49,8 @@ def address_of(url: Column) -> Column:
 def page_links(pages: DataFrame) -> DataFrame:
     """``source`` and ``target`` of the canonical links and instant redirects in the pages' HTML.
 
-    Relative targets are resolved against the host; pages without such a
+    Relative targets are resolved against the page's address, without
+    folding ``..`` parts; pages without such a
     link, or with a null ``url`` or ``html``, give no row.
     """
     canonical = F.regexp_extract("html", r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
@@ -59,18 +60,27 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract(refresh, rf"(?is)\burl{ATTRIBUTE}", 1),
     )
     links = pages.select(F.col("url").alias("source"), F.explode(targets).alias("target")).where("target <> ''")
-    absolute = F.when(F.col("target").startswith("/") & ~F.col("target").startswith("//"),
-                      F.concat(F.lit("http://"), host_of(F.col("source")), "target")).otherwise(F.col("target"))
+    source, target = F.col("source"), F.col("target")
+    site = F.concat(F.lit("http://"), host_of(source))
+    folder = F.regexp_extract(path_of(source), "(?s)^(.*/)", 1)
+    absolute = (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path_of(source), target))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
     return links.select("source", absolute.alias("target"))
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule], redirects: DataFrame) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every row of ``pages``.
+    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``reason`` of every row of ``pages``.
 
     A rule fits its host and all subdomains if the path starts with the
     rule's; the longest rule wins, and its verdict is final.  A page
     without a rule is blocked if a blocked page is among its aliases and no
-    alias is allowed by a rule; otherwise it is allowed.  Aliases come from
+    alias is allowed by a rule; otherwise it is allowed.  ``reason`` tells
+    these cases apart: ``rule``, ``alias`` or ``default``.  Aliases come from
     links in ``html`` and from ``redirects`` (``source``, ``target``: URLs).
     A null or malformed ``url`` has an empty host and path, no rule and no
     aliases, and is allowed.  Repeated rows are judged alike; other
@@ -94,6 +104,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule], redirects: DataFrame) -> Da
     )
     blocked = aliases.join(fates.where("_blocked"), "component").select(F.col("node").alias("_address"), "_blocked")
     inherited = F.when(F.col("_blocked"), "block").otherwise("allow")
+    reason = F.when(F.col("_ruled").isNotNull(), "rule").when(F.col("_blocked"), "alias").otherwise("default")
     return judged.join(blocked, "_address", "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("_ruled", inherited).alias("verdict")
+        "page_id", "host", "path", "rule", F.coalesce("_ruled", inherited).alias("verdict"), reason.alias("reason")
     )
