@@ -155,24 +155,38 @@ def keys_by_document(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(read, "doc_id long, key long")
 
 
+STRETCHES = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary()), ("stop", pa.int64())])
+
+
 def stretches_with(texts: DataFrame) -> DataFrame:
-    """The stretches of ``text`` whose key is in the array ``keys``."""
+    """The stretches of ``text`` whose key is in the array ``keys``.
+
+    One that the task has met in a document with a smaller id is known to
+    repeat it.  Such stretches come joined, without ``key`` and ``bytes``
+    to be compared; so of a passage in very many documents each task sends
+    its bytes about once.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[bytes, int] = {}
         for batch in batches:
             for doc_id, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
                 keys = window_keys(np.frombuffer(text, np.uint8))
                 starts, ends = stretches(keys)
                 held = np.isin(keys[starts], np.array(wanted, np.int64).view(np.uint64))
-                starts, ends = starts[held], ends[held]
-                pieces = [text[s : e + LENGTH - 1] for s, e in zip(starts.tolist(), ends.tolist())]
-                columns = (np.full(len(starts), doc_id), keys[starts].view(np.int64), starts, pieces)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["doc_id", "key", "start", "bytes"],
-                )
+                starts, ends = starts[held], ends[held] + LENGTH - 1
+                sent, known = [], []
+                for key, start, stop in zip(keys[starts].view(np.int64).tolist(), starts.tolist(), ends.tolist()):
+                    piece = text[start:stop]
+                    if least.get(piece, doc_id) < doc_id:
+                        known.append((doc_id, start, stop))
+                    else:
+                        least[piece] = doc_id
+                        sent.append((doc_id, key, start, piece, None))
+                sent += [(doc_id, None, start, None, stop) for _, start, stop in merged(known)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*sent)) or [[]] * 5, STRETCHES.types)], schema=STRETCHES)
 
-    return texts.select("doc_id", "text", "keys").mapInArrow(cut, "doc_id long, key long, start long, bytes binary")
+    return texts.select("doc_id", "text", "keys").mapInArrow(cut, "doc_id long, key long, start long, bytes binary, stop long")
 
 
 def repeated_spans(found: DataFrame) -> DataFrame:
@@ -182,9 +196,9 @@ def repeated_spans(found: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, kept = ["doc_id", "start", "stop"], []
         for batch in batches:
-            later = pc.greater(batch["doc_id"], batch["_first"])
+            later = pc.or_(pc.greater(batch["doc_id"], batch["_first"]), pc.is_valid(batch["stop"]))
             whole = batch.filter(later)
-            stop = pc.add(whole["start"], pc.binary_length(whole["bytes"]).cast(pa.int64()))
+            stop = pc.coalesce(whole["stop"], pc.add(whole["start"], pc.binary_length(whole["bytes"]).cast(pa.int64())))
             yield pa.RecordBatch.from_arrays([whole["doc_id"], whole["start"], stop], names=names)
             kept.append(batch.filter(pc.invert(later)))
         if not kept:
@@ -202,7 +216,9 @@ def repeated_spans(found: DataFrame) -> DataFrame:
         columns = list(zip(*merged(spans))) or [[], [], []]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
-    dealt = found.repartition("key").withColumn("_first", first).select("doc_id", "key", "start", "bytes", "_first")
+    # Stretches known to be repeats have no key and may go anywhere.
+    spread = found.withColumn("key", F.coalesce("key", F.xxhash64("doc_id")))
+    dealt = spread.repartition("key").withColumn("_first", first).select("doc_id", "key", "start", "bytes", "stop", "_first")
     return dealt.mapInArrow(scan, "doc_id long, start long, stop long")
 
 
