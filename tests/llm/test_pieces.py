@@ -1,6 +1,8 @@
+import hashlib
 import os
 import random
 
+from vitrina.llm.jobs import encode_documents
 from vitrina.llm.pieces import SPACE, decode, encode, encode_words, piece_table
 
 
@@ -28,8 +30,13 @@ def test_paths_have_the_best_score_of_all(spark):
 
 def test_texts_come_back_exactly(spark):
     pieces = piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    texts = [None, "", " ", "a", "  two  spaces ", "Zeile\nnächste\ttab\r\n", "😀 ß 漢字 \u0001", "x" * 500, "word " * 3000]
+    texts = [None, "", " ", "a", "  two  spaces ", "Zeile\nnächste\ttab\r\n", "😀 ß 漢字 \u0001", "x" * 500, "word " * 3000, "a▁b ▁ ▁▁c", "\0 \0", "no  end" + "ab1" * 1500]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
     out = {r.doc_id: r.text or "" for r in decode(encode(docs, pieces), pieces).collect()}
     assert out == {i: t or "" for i, t in enumerate(texts)}
     assert encode(docs.limit(0), pieces).count() == 0
+
+
+def test_every_document_decodes_to_its_own_text(spark, odd):
+    texts = {r.doc_id: hashlib.sha256((r.text or "").encode()).hexdigest() for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    assert {r.doc_id: r.decoded_sha256 for r in encode_documents(spark, odd).collect()} == texts

@@ -11,7 +11,7 @@ from vitrina.llm.alignment import align_tokens
 from vitrina.llm.fingerprints import edited_fingerprints
 from vitrina.llm.licenses import NOTICES, Notice, find_licenses
 from vitrina.llm.packing import pack_pieces
-from vitrina.llm.pieces import encode, piece_table
+from vitrina.llm.pieces import decode, encode, piece_table
 from vitrina.llm.repeats import strip_repeats
 from vitrina.llm.sharding import assign_shards
 from vitrina.llm.similarity import similar_documents
@@ -105,9 +105,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every document."""
+    """Piece ids of every document, and the digest of the text that they decode to."""
     pieces = piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encode(table(spark, folder, "documents"), pieces)
+    encoded = encode(table(spark, folder, "documents"), pieces)
+    return decode(encoded, pieces).select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def compare_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
