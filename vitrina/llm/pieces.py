@@ -26,8 +26,8 @@ SPACE = "▁"
 WORDS = re.compile(rf" *[^ ]{{1,{WORD_LETTERS}}}| +")
 PATH = "struct<score: double, ids: array<int>>"
 #: Text in one block, and text whose distinct words one task encodes, on average.
-BLOCK_BYTES = 32 << 20
-SLICE_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
+SLICE_BYTES = 2 << 20
 #: Words of a block sent in one row.
 WORDS_PER_ROW = 5_000
 
