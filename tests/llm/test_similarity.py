@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from vitrina.llm import similarity
-from vitrina.llm.similarity import similar_documents, sketch_keys
+from vitrina.llm.similarity import comparisons, similar_documents, sketch_keys
 
 
 def shingles(text):
@@ -56,3 +56,14 @@ def test_classes_equal_comparing_all_pairs(spark, monkeypatch):
     out = similar_documents(table).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == brute(docs) and len(out) == len(docs)
     assert similar_documents(table.limit(0)).count() == 0
+
+
+def test_a_chain_of_unlike_sets_is_not_compared_as_a_whole(spark, monkeypatch):
+    """Each set shares a key with the next one only, so it takes part in few comparisons, however long the chain."""
+    monkeypatch.setattr(similarity, "CHUNK", 4)
+    nodes = [*range(400)]
+    random.Random(5).shuffle(nodes)
+    sketches = spark.createDataFrame([(n, [i, i + 1]) for i, n in enumerate(nodes)], "node long, keys array<long>")
+    cells = {r.node: {tuple(c)[:4] for c in r.cells} for r in comparisons(sketches).collect()}
+    assert all(cells[a] & cells[b] for a, b in zip(nodes, nodes[1:]))
+    assert max(map(len, cells.values())) <= 6
