@@ -572,7 +572,7 @@ def ingest_append(spark: SparkSession, root: str, out: str | None = None, shards
     return run(_lines(spark, root), _out(spark, "products-append", out), shards_per_batch)
 
 
-def current_products(spark: SparkSession, root: str, out: str | None = None, shards_per_batch: int = 1) -> DataFrame:
+def current_products(spark: SparkSession, root: str, out: str | None = None, shards_per_batch: int | None = None) -> DataFrame:
     """Newest record of every item, kept while shards arrive batch by batch.
 
     Merges into the table at ``out`` if there is one.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from vitrina.operators.ingest import ingest_records
+from vitrina.plans.batches import shard_batches
 from vitrina.schemas import PRODUCTS
 
 #: Neighbouring item ids in one block, and blocks of items at most; part of the table's layout.
@@ -82,15 +83,11 @@ def read_current_products(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], CURRENT) if stored is None else stored.drop("block")
 
 
-def merge_shards(lines: DataFrame, path: str, shards_per_batch: int) -> DataFrame:
+def merge_shards(lines: DataFrame, path: str, shards_per_batch: int | None = None) -> DataFrame:
     """Ingest dump lines in batches of shards, in name order, and merge each; return the final table.
 
     Rejected lines replace nothing.
     """
-    if shards_per_batch <= 0:
-        raise ValueError("shards_per_batch must be positive")
-    shards = [r.shard for r in lines.select("shard").distinct().orderBy("shard").collect()]
-    for start in range(0, len(shards), shards_per_batch):
-        batch = lines.where(F.col("shard").isin(shards[start : start + shards_per_batch]))
+    for batch in shard_batches(lines, shards_per_batch):
         merge_products(ingest_records(batch), path)
     return read_current_products(lines.sparkSession, path)
