@@ -565,7 +565,7 @@ def index_and_recommend(spark: SparkSession, root: str, out: str | None = None)
     return recs
 
 
-def ingest_append(spark: SparkSession, root: str, out: str | None = None, shards_per_batch: int = 1) -> DataFrame:
+def ingest_append(spark: SparkSession, root: str, out: str | None = None, shards_per_batch: int | None = None) -> DataFrame:
     """Dump ingested shard batch by shard batch into one appended text table."""
     from vitrina.plans.append import ingest_append as run
 

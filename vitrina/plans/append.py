@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vitrina.operators.ingest import ingest_records
+from vitrina.plans.batches import shard_batches
 from vitrina.schemas import PRODUCTS
 from vitrina.sources.tsv import read_tsv, write_tsv
 
@@ -22,15 +23,10 @@ TEXT_COLUMNS = ("category", "raw_title", "description", "brand", "colors")
 APPENDED = StructType([StructField("shard", StringType()), StructField("line_no", LongType()), *PRODUCTS.fields])
 
 
-def ingest_append(lines: DataFrame, path: str, shards_per_batch: int = 1) -> DataFrame:
+def ingest_append(lines: DataFrame, path: str, shards_per_batch: int | None = None) -> DataFrame:
     """Ingest ``lines`` batch by batch into ``path`` and return the final table."""
-    if shards_per_batch <= 0:
-        raise ValueError("shards_per_batch must be positive")
-    shards = [r.shard for r in lines.select("shard").distinct().orderBy("shard").collect()]
-    for start in range(0, len(shards), shards_per_batch):
-        batch = shards[start : start + shards_per_batch]
-        records = ingest_records(lines.filter(F.col("shard").isin(batch)))
-        write_tsv(records, path, append=start > 0)
+    for number, batch in enumerate(shard_batches(lines, shards_per_batch)):
+        write_tsv(ingest_records(batch), path, append=number > 0)
     return read_appended(lines.sparkSession, path)
 
 
