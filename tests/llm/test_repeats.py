@@ -45,6 +45,15 @@ def test_maximal_repeats_have_all_occurrences():
     assert all(n != 59 for n, _ in found)
 
 
+def test_the_longest_repeat_at_a_place_comes_first():
+    a, b = bytes(range(60)), bytes(range(100, 170))
+    met = {}
+    for length, places in maximal_repeats([b"x" + a + b, b"y" + a + b"z", b"w" + a + b + b"q", b"v" + a]):
+        for place in places:
+            assert met.setdefault(place, length) >= length
+    assert met[0, 1] == 130 and met[1, 1] == 60
+
+
 def test_rows_without_an_id_stay_whole(spark):
     table = spark.createDataFrame([(None, "b" * 60), (1, "b" * 60), (2, "b" * 60)], "doc_id long, text string")
     assert {(r.doc_id, len(r.kept)) for r in strip_repeats(table).collect()} == {(None, 60), (1, 60), (2, 0)}
@@ -58,3 +67,19 @@ def test_copies_in_falling_order_of_ids_are_judged_by_the_smallest(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
     out = strip_repeats(table).collect()
     assert {r.doc_id: (r.n_bytes, len(r.spans), bytes(r.kept)) for r in out} == brute(docs)
+
+
+def test_texts_are_shuffled_once_with_the_columns_that_follow_them(spark):
+    table = spark.createDataFrame([(1, "c" * 60, "x"), (2, "c" * 60, None), (None, "c" * 60, "y")], "doc_id long, text string, lang string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = strip_repeats(table, carried=["lang"])
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert {(r.doc_id, len(r.kept), r.lang) for r in out.collect()} == {(1, 60, "x"), (2, 0, None), (None, 60, "y")}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Texts are compressed for one shuffle, and where they have no id, which needs none.
+    assert plan.count("MapInArrow compress") == 2
