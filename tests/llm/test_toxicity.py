@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from vitrina.llm.toxicity import keep_ordinary, learn_toxicity, score_toxicity
+from vitrina.llm.repeats import original
+from vitrina.llm.toxicity import keep_ordinary, labelled_texts, learn_toxicity, score_toxicity
 
 
 def test_held_out_texts_and_unseen_forms_are_told_apart(spark):
@@ -42,3 +43,14 @@ def test_every_labelled_text_is_counted(spark):
     docs = spark.range(7000).select(F.col("id").alias("doc_id"), F.lpad(F.col("id").cast("string"), 4, "0").alias("text"))
     model = learn_toxicity(docs, docs.select("doc_id", F.lit(1).alias("toxic")), F.lit(True))
     assert set(model.stems) == {f"{i:04}" for i in range(7000)}
+
+
+def test_texts_are_sent_to_their_labels_compressed(spark):
+    texts = {1: "some words " * 200, 2: "other words é " * 200, 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = labelled_texts(docs, spark.createDataFrame([(2, 1), (3, 0), (4, 1)], "doc_id long, toxic int"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    table = found.toArrow()
+    assert sum(len(text) for text in table["text"].to_pylist()) < 200
+    back = {i: text.decode() for batch in table.to_batches() for i, text in zip(batch["doc_id"].to_pylist(), original(batch))}
+    assert back == {2: texts[2], 3: ""}
