@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from vitrina.llm import tokens
 from vitrina.llm.packing import complete, pack_pieces, plan_sequences
 from vitrina.llm.tokens import tokenize_pieces
 
@@ -92,6 +93,18 @@ def test_ids_equal_the_tokenizer_s_own_over_whole_texts(spark, tokenizer_path):
         assert all(n == 100 for n in sizes[i][:-1]) and 1 <= sizes[i][-1] <= 100
 
 
+def test_a_worker_forgets_rare_words_first(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(tokens, "NEW_WORDS", 100)
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 1_000)
+    known = tokens.WordIds(tokenizer_path)
+    for i in range(40):
+        words = set(known.words(f"Usual words, {' '.join(f'{chr(97 + i % 26)}{n}x##' for n in range(i * 30, i * 30 + 30))}".encode()))
+        known.learn(words)
+        assert words <= known.keys() and len(known) < 300
+        own = known.tokenizer.encode(" ".join(w.decode() for w in sorted(words)), add_special_tokens=False).ids
+        assert np.frombuffer(b"".join(known[w] for w in sorted(words)), "<u4").tolist() == own
+
+
 def test_sequences_have_no_gaps(spark):
     rng = random.Random(6)
     rows = [(i, 0, 30 if i % 3 else rng.randint(1, 100), "x") for i in range(3000)] + [(5, 0, 30, "x")] * 3
