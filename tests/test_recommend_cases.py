@@ -11,6 +11,7 @@ from vitrina.functions.text import stem
 from vitrina.operators import keywords as kw
 from vitrina.operators import matching
 from vitrina.operators import recommend as rec
+from vitrina.session import materialize
 
 LANG = RecommendConfig().language
 
@@ -147,3 +148,20 @@ def test_no_cartesian_product_or_python_in_plan(index):
     plan = rec.recommend(phrases, categories, products, clusters)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_title_grams_are_not_sent_to_every_task(spark, tmp_out, capsys):
+    """Not even where joins are planned from file sizes alone, as in a stream, and the products' files are small."""
+    rows = [("bags", f"bag model{i}", i % 3) for i in range(50)]
+    spark.createDataFrame(rows, "category string, raw_title string, cluster_id int").write.parquet(f"{tmp_out}/products")
+    grams = materialize(rec.title_token_grams(spark.read.parquet(f"{tmp_out}/products")))
+    words = spark.createDataFrame([("bags", "model7"), ("bags", "hats")], "category string, word string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hits = rec.title_word_hits(words, grams)
+        hits.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert [tuple(r) for r in hits.collect()] == [("bags", "model7", 1)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

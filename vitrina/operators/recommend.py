@@ -96,9 +96,13 @@ def title_word_hits(words: DataFrame, grams: DataFrame, gram: int = GRAM) -> Dat
     ``words`` has ``category, word`` with words of at least ``gram``
     characters and ``grams`` is :func:`title_token_grams` of the products;
     ``cluster_id`` is the lowest cluster among matching titles.
+
+    The grams grow with the vocabulary of the titles.  Spark guesses their
+    size from that of the products' compressed files, which is far too low,
+    so the hint keeps it from sending them to every task.
     """
     wanted = words.select("category", "word").distinct().withColumn("gram", F.substring("word", 1, gram))
-    candidates = wanted.join(grams, ["category", "gram"])
+    candidates = wanted.join(grams.hint("merge"), ["category", "gram"])
     found = candidates.filter(F.col("token").contains(F.col("word")))
     return found.groupBy("category", "word").agg(F.min("cluster_id").alias("cluster_id"))
 
