@@ -65,9 +65,12 @@ def _one_json_value(line: Column) -> Column:
 
 def _foreign_infinity(line: Column) -> Column:
     """Whether infinity is spelt, outside strings, as Spark's reader takes it but JSON producers don't write it."""
-    spelt = r"INF|\+Infinity"
+
+    def spelt(text: Column) -> Column:
+        return text.contains("INF") | text.contains("+Infinity")
+
     outside = F.regexp_replace(F.regexp_replace(line, r"\\.", ""), '"[^"]*"', "")
-    return F.when(line.rlike(spelt), outside.rlike(spelt)).otherwise(F.lit(False))
+    return F.when(spelt(line), spelt(outside)).otherwise(F.lit(False))
 
 
 def _v(key: str) -> Column:
